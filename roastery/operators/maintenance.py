@@ -227,3 +227,36 @@ def attention_ranking(machines: DataFrame, faults: DataFrame, k: int = 20) -> Da
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         "machine_id", "reason", "worst_open_severity", "unresolved_count", "latest_fault_ts",
     )
+
+
+def asset_briefing(
+    machines: DataFrame,
+    faults: DataFrame,
+    latest_reports: DataFrame,
+    open_parts: DataFrame,
+    as_of: str,
+) -> DataFrame:
+    """One row per machine: status, age, last service, fault and unresolved counts, latest
+    fault code, latest report file and the sorted parts on pending orders.
+
+    Every side is aggregated to one row per machine first, so the final joins are
+    one-to-one and no side multiplies another.
+    """
+    m = distinct_machines(machines)
+    s = machine_fault_summary(machines, faults)
+    out = (
+        m.join(s, "machine_id", "left")
+        .join(latest_reports, "machine_id", "left")
+        .join(open_parts, "machine_id", "left")
+    )
+    return out.select(
+        "machine_id",
+        norm_word("status").alias("status"),
+        F.datediff(F.lit(as_of).cast("date"), F.col("install_date")).alias("age_days"),
+        "last_service",
+        F.coalesce("fault_count", F.lit(0)).cast("bigint").alias("fault_count"),
+        F.coalesce("unresolved_count", F.lit(0)).cast("bigint").alias("unresolved_count"),
+        "latest_fault_code",
+        "latest_report_file",
+        F.coalesce("open_order_parts", F.array().cast("array<string>")).alias("open_order_parts"),
+    )

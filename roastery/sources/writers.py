@@ -59,13 +59,7 @@ def partitioned_write(df: DataFrame, path: str, keys: Sequence[str], mode: str =
         .partitionBy(*keys)
         .parquet(path)
     )
-    spark = df.sparkSession
-    back = spark.read.schema(df.schema).parquet(path) if _partition_types_ok(df, keys) else spark.read.parquet(path)
-    return back.select(*[F.col(c).cast(t) for c, t in df.dtypes])
-
-
-def _partition_types_ok(df: DataFrame, keys: Sequence[str]) -> bool:
-    return all(k in df.columns for k in keys)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def file_export(
@@ -90,6 +84,8 @@ def file_export(
     if fmt == "csv":
         (
             writer.option("header", header)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("emptyValue", '""')
             .option("nullValue", None)
             .option("escape", '"')
@@ -108,6 +104,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool =
         .option("header", header)
         .option("mode", "FAILFAST")
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("emptyValue", "")
         .option("multiLine", True)
         .csv(path)
