@@ -557,17 +557,19 @@ FROM fact_sales_raw WHERE quantity_sold >= 1
 """
 
 
-PATCH_ORDER = [
-    F.col("landed_at").asc(), F.col("store_key").asc(), F.col("date_key").asc(), F.col("txn_seq").asc(),
-    F.col("product_key").asc(), F.col("customer_key").asc_nulls_first(), F.col("quantity_sold").asc(),
-    F.col("launch_ramp_factor").asc_nulls_first(),
-]
+def patch_order() -> list:
+    """The fixed line order of the defect plant: landing time, then the line's keys."""
+    return [
+        F.col("landed_at").asc(), F.col("store_key").asc(), F.col("date_key").asc(), F.col("txn_seq").asc(),
+        F.col("product_key").asc(), F.col("customer_key").asc_nulls_first(), F.col("quantity_sold").asc(),
+        F.col("launch_ramp_factor").asc_nulls_first(),
+    ]
 
 
 def patch_first_n(spark: SparkSession, data_dir: str, n: int = 20, value: int = -1) -> DataFrame:
     """Plant known defects: quantity -1 on the first ``n`` lines in a fixed order."""
     f = Tables(spark, data_dir).fact_sales_raw
-    return star.patch_first_n(f, PATCH_ORDER, "quantity_sold", value, n)
+    return star.patch_first_n(f, patch_order(), "quantity_sold", value, n)
 
 
 PATCHED_LINES_SQL = """

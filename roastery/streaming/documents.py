@@ -17,12 +17,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from roastery.operators import documents as docs
+from roastery.sources.schemas import columns
 from roastery.streaming.files import append_new_keys, folder_stream, run_batches
 
-RAW_SCHEMA = StructType.fromDDL(
+RAW_SCHEMA = columns(
     "source_file STRING, raw_text STRING, ingested_at TIMESTAMP, parse_error STRING, "
     "path STRING, modification_time TIMESTAMP"
 )

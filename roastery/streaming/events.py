@@ -10,24 +10,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from roastery.operators import maintenance as M
 from roastery.operators.orders import new_orders
-from roastery.sources.schemas import SERVICE_ORDERS
+from roastery.sources.schemas import SERVICE_ORDERS, columns
 from roastery.streaming.batches import BatchTable
 from roastery.streaming.files import landed_stream, run_batches
 
-USAGE_SEEN_SCHEMA = StructType.fromDDL(
+USAGE_SEEN_SCHEMA = columns(
     "request_id STRING, hour TIMESTAMP, endpoint_name STRING, input_token_count BIGINT, "
     "output_token_count BIGINT, latency_ms BIGINT"
 )
 
-FAULT_SEEN_SCHEMA = StructType.fromDDL(
+FAULT_SEEN_SCHEMA = columns(
     "event_id STRING, machine_id STRING, fault_code STRING, event_ts TIMESTAMP, day DATE"
 )
 
-ALERT_SCHEMA = StructType.fromDDL(
+ALERT_SCHEMA = columns(
     "event_id STRING, machine_id STRING, fault_code STRING, event_ts TIMESTAMP, window_count BIGINT"
 )
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from roastery.functions import dates as D
 from roastery.operators import star
 from roastery.sources import writers
-from roastery.sources.schemas import DIM_PRODUCT, DIM_STORE, FACT_SALES_RAW
+from roastery.sources.schemas import DIM_PRODUCT, DIM_STORE, FACT_SALES_RAW, columns
 from roastery.streaming.batches import BatchTable
 from roastery.streaming.files import landed_stream, run_batches, to_file_table
 
@@ -86,7 +86,7 @@ def refresh(spark: SparkSession, data_dir: str, tables: SalesTables) -> tuple[Da
 # --------------------------------------------------------------------------------------
 # Streaming daily aggregate.
 
-DAILY_PARTIAL_SCHEMA = StructType.fromDDL(
+DAILY_PARTIAL_SCHEMA = columns(
     "store_key BIGINT, date DATE, line_count BIGINT, quantity BIGINT, gross_revenue_usd DOUBLE"
 )
 
