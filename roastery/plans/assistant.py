@@ -33,9 +33,9 @@ def trace_summary(spark: SparkSession, data_dir: str, state: str | None = None)
 
 TRACE_SUMMARY_SQL = """
 WITH s AS (SELECT DISTINCT * FROM trace_spans),
-root AS (SELECT trace_id, arg_min(input, (start_ts, span_id)) AS request, arg_min(output, (start_ts, span_id)) AS response,
-                arg_min(state, (start_ts, span_id)) AS state,
-                arg_min(CAST(trunc((epoch_us(end_ts) - epoch_us(start_ts)) / 1000) AS BIGINT), (start_ts, span_id)) AS duration_ms
+root AS (SELECT trace_id, arg_min_null(input, (start_ts, span_id)) AS request, arg_min_null(output, (start_ts, span_id)) AS response,
+                arg_min_null(state, (start_ts, span_id)) AS state,
+                arg_min_null(CAST(trunc((epoch_us(end_ts) - epoch_us(start_ts)) / 1000) AS BIGINT), (start_ts, span_id)) AS duration_ms
          FROM s WHERE parent_id IS NULL GROUP BY 1),
 c AS (SELECT trace_id, COUNT(*) AS span_count, COUNT(*) FILTER (WHERE state = 'ERROR') AS error_span_count FROM s GROUP BY 1)
 SELECT c.trace_id, request, response, state, duration_ms, span_count, error_span_count FROM c LEFT JOIN root USING (trace_id)
@@ -69,7 +69,7 @@ walk(span_id, cur, depth) AS (
   UNION ALL
   SELECT w.span_id, p.parent_id, w.depth + 1 FROM walk w JOIN s p ON p.span_id = w.cur
   WHERE p.parent_id IS NOT NULL AND w.depth < 10000),
-ends AS (SELECT w.span_id, arg_max(w.cur, w.depth) AS top, max(w.depth) AS depth FROM walk w GROUP BY 1)
+ends AS (SELECT w.span_id, arg_max_null(w.cur, w.depth) AS top, max(w.depth) AS depth FROM walk w GROUP BY 1)
 SELECT s.span_id, s.trace_id,
        CASE WHEN t.parent_id IS NULL AND t.span_id IS NOT NULL AND e.depth < 10000 THEN CAST(e.depth AS INTEGER) END AS depth,
        CASE WHEN t.parent_id IS NULL AND t.span_id IS NOT NULL AND e.depth < 10000 THEN e.top END AS root_span_id
@@ -101,13 +101,13 @@ ATTACH_ASSESSMENTS_SQL = """
 WITH opts(schema, opt, idx) AS (VALUES ('answer_quality', 'poor', 1), ('answer_quality', 'fair', 2),
        ('answer_quality', 'good', 3), ('answer_quality', 'excellent', 4), ('grounded_in_data', 'yes', 1), ('grounded_in_data', 'no', 2)),
 v AS (SELECT r.*, o.schema, o.idx FROM trace_ratings r JOIN opts o ON o.schema = lower(trim(r.name)) AND o.opt = lower(trim(r.value))),
-l AS (SELECT trace_id, reviewer, schema, arg_max(idx, (rated_ts, rating_id)) AS idx FROM v GROUP BY 1, 2, 3),
+l AS (SELECT trace_id, reviewer, schema, arg_max_null(idx, (rated_ts, rating_id)) AS idx FROM v GROUP BY 1, 2, 3),
 per AS (SELECT trace_id, COUNT(*) FILTER (WHERE schema = 'answer_quality') AS quality_votes,
                AVG(idx) FILTER (WHERE schema = 'answer_quality') AS quality_mean,
                COUNT(*) FILTER (WHERE schema = 'grounded_in_data' AND idx = 1) AS grounded_yes,
                COUNT(*) FILTER (WHERE schema = 'grounded_in_data' AND idx = 2) AS grounded_no FROM l GROUP BY 1),
 s AS (SELECT DISTINCT * FROM trace_spans),
-root AS (SELECT trace_id, arg_min(input, (start_ts, span_id)) AS request, arg_min(output, (start_ts, span_id)) AS response
+root AS (SELECT trace_id, arg_min_null(input, (start_ts, span_id)) AS request, arg_min_null(output, (start_ts, span_id)) AS response
          FROM s WHERE parent_id IS NULL GROUP BY 1),
 tr AS (SELECT DISTINCT trace_id FROM s)
 SELECT per.trace_id, request, response, quality_votes, quality_mean, grounded_yes, grounded_no

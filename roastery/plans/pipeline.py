@@ -193,9 +193,9 @@ FROM dim_store
 
 SERVICE_ORDERS_SQL = """
 SELECT 'SO-' || upper(substr(sha256(request_id), 1, 20)) AS order_id, request_id,
-       arg_min(machine_id, requested_ts) AS machine_id, min(requested_ts) AS created_ts,
-       arg_min(fault_code, requested_ts) AS fault_code, arg_min(part_id, requested_ts) AS part_id,
-       arg_min(technician_notes, requested_ts) AS technician_notes, 'pending' AS status
+       arg_min_null(machine_id, requested_ts) AS machine_id, min(requested_ts) AS created_ts,
+       arg_min_null(fault_code, requested_ts) AS fault_code, arg_min_null(part_id, requested_ts) AS part_id,
+       arg_min_null(technician_notes, requested_ts) AS technician_notes, 'pending' AS status
 FROM order_requests GROUP BY request_id
 """
 
