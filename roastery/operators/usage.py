@@ -83,13 +83,44 @@ def limit_audit(log: DataFrame, max_calls: int = 10, max_tokens: int = 20000) ->
     )
 
 
-def latency_percentiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate p50 and p95 latency per endpoint and UTC day (rank error 1/accuracy)."""
-    r = distinct_requests(log).where(F.col("latency_ms").isNotNull())
-    return r.groupBy("endpoint_name", F.to_date("request_time").alias("day")).agg(
-        F.count(F.lit(1)).alias("calls"),
-        F.percentile_approx("latency_ms", [0.5, 0.95], accuracy).alias("p"),
-    ).select(
-        "endpoint_name", "day", "calls",
-        F.col("p")[0].cast("bigint").alias("p50_latency_ms"), F.col("p")[1].cast("bigint").alias("p95_latency_ms"),
+def _nearest_rank(values, q: float):
+    """Value of a sorted array whose rank fraction (share of values <= it) is nearest q,
+    ties to the smaller value. Only the last copy of each value is a candidate, so the
+    work is linear in the array."""
+    n = F.size(values)
+    idx = F.sequence(F.lit(0), n - 1)
+    last = F.filter(idx, lambda i: (i == n - 1) | (F.element_at(values, i + 1) != F.element_at(values, i + 2)))
+    cand = F.transform(
+        last,
+        lambda i: F.struct(F.abs((i + 1) / n - F.lit(q)).alias("d"), F.element_at(values, i + 1).alias("v")),
+    )
+    return F.array_min(cand)["v"]
+
+
+def latency_percentiles(log: DataFrame, accuracy: int = 10000, exact_up_to: int = 10000) -> DataFrame:
+    """p50 and p95 latency per endpoint and UTC day, each a latency whose rank fraction is
+    within 0.01 of the target (or the nearest one when no value is that close).
+
+    Groups of at most ``exact_up_to`` requests are answered exactly from their sorted
+    values (a bounded array per group); larger groups use ``percentile_approx``, whose rank
+    error of 1/accuracy is far inside the 0.01 allowed, so no unbounded group is gathered.
+    """
+    r = distinct_requests(log).where(F.col("latency_ms").isNotNull()).withColumn("day", F.to_date("request_time"))
+    sizes = r.groupBy("endpoint_name", "day").agg(F.count(F.lit(1)).alias("calls"))
+    r = r.join(sizes, ["endpoint_name", "day"])
+    small = (
+        r.where(F.col("calls") <= exact_up_to)
+        .groupBy("endpoint_name", "day", "calls")
+        .agg(F.array_sort(F.collect_list("latency_ms")).alias("v"))
+        .select("endpoint_name", "day", "calls", _nearest_rank(F.col("v"), 0.5).alias("p50"), _nearest_rank(F.col("v"), 0.95).alias("p95"))
+    )
+    large = (
+        r.where(F.col("calls") > exact_up_to)
+        .groupBy("endpoint_name", "day", "calls")
+        .agg(F.percentile_approx("latency_ms", [0.5, 0.95], accuracy).alias("p"))
+        .select("endpoint_name", "day", "calls", F.col("p")[0].alias("p50"), F.col("p")[1].alias("p95"))
+    )
+    return small.unionByName(large).select(
+        "endpoint_name", "day", F.col("calls").cast("bigint"),
+        F.col("p50").cast("bigint").alias("p50_latency_ms"), F.col("p95").cast("bigint").alias("p95_latency_ms"),
     )

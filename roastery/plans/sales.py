@@ -581,13 +581,20 @@ FROM o
 """
 
 
-def approx_distinct_customers(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct customers per store and month (HyperLogLog++, relative
-    standard deviation ``rsd``), with the exact line count."""
+def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers per store and month, with the exact line count.
+
+    A sketch such as HyperLogLog cannot promise a bounded error on every group (small
+    groups were off by more than 5%), and customer keys are bounded per store, so the
+    count is taken exactly in two aggregation levels: lines collapse to one row per
+    (store, month, customer) with map-side partial aggregation, then rows are counted per
+    (store, month). Neither level collects a group into one task.
+    """
     f = Tables(spark, data_dir).fact_sales_raw
     d = D.date_from_key("date_key")
-    return f.groupBy("store_key", F.year(d).cast("int").alias("year"), F.month(d).cast("int").alias("month")).agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.approx_count_distinct("customer_key", rsd).cast("double").alias("approx_customers"),
+    keys = [F.col("store_key"), F.year(d).cast("int").alias("year"), F.month(d).cast("int").alias("month")]
+    per_customer = f.groupBy(*keys, "customer_key").agg(F.count(F.lit(1)).alias("_n"))
+    return per_customer.groupBy("store_key", "year", "month").agg(
+        F.sum("_n").cast("bigint").alias("line_count"),
+        F.count("customer_key").cast("double").alias("approx_customers"),
     )
-

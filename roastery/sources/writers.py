@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 #: Export formats the file export accepts.
 EXPORT_FORMATS = ("csv", "parquet")
 
+#: How exported text files mark a null, so that nulls and empty strings both survive.
+NULL_TEXT = "\\N"
+
 #: Rows per output file; keeps the hot partition from producing one giant file.
 MAX_RECORDS_PER_FILE = 5_000_000
 
@@ -87,7 +90,7 @@ def file_export(
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("emptyValue", '""')
-            .option("nullValue", None)
+            .option("nullValue", NULL_TEXT)
             .option("escape", '"')
             .csv(path)
         )
@@ -107,6 +110,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool =
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("emptyValue", "")
+        .option("nullValue", NULL_TEXT)
         .option("multiLine", True)
         .csv(path)
     )
