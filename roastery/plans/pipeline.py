@@ -68,8 +68,7 @@ def sales_medallion_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     of every table written are stored beside the tables."""
     tables = sales.SalesTables(new_run_dir(spark, "sales_medallion_refresh"))
     for run in ("first", "rerun"):
-        gold, counts = sales.refresh(spark, data_dir, tables)
-        writers.write_table(counts, f"{tables.root}/_counts/{run}")
+        gold, _ = sales.refresh(spark, data_dir, tables, run)
     return gold
 
 

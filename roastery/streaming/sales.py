@@ -66,8 +66,9 @@ def build_gold(spark: SparkSession, tables: SalesTables) -> dict[str, DataFrame]
     return {"fact_sales": gold_fact, "dim_store": gold_store, "dim_product": gold_product}
 
 
-def refresh(spark: SparkSession, data_dir: str, tables: SalesTables) -> tuple[DataFrame, DataFrame]:
-    """One run of the whole job. Returns (gold fact, row counts of every table written)."""
+def refresh(spark: SparkSession, data_dir: str, tables: SalesTables, run: str = "latest") -> tuple[DataFrame, DataFrame]:
+    """One run of the whole job. Returns (gold fact, row counts of every table written);
+    the counts are stored under ``_counts/<run>`` as soon as the tables are written."""
     counts = None
     for landed in SILVER:
         silver = ingest_silver(spark, data_dir, tables, landed)
@@ -80,7 +81,7 @@ def refresh(spark: SparkSession, data_dir: str, tables: SalesTables) -> tuple[Da
         counts = counts.unionByName(
             df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(f"gold.{name}").alias("table_name"), "row_count")
         )
-    return gold["fact_sales"], counts
+    return gold["fact_sales"], writers.materialize(counts, f"{tables.root}/_counts/{run}")
 
 
 # --------------------------------------------------------------------------------------
