@@ -53,6 +53,18 @@ class ReportTables:
         return f"{self.root}/_checkpoints/fault_reports_structured"
 
 
+BINARY_FILE_SCHEMA = columns("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
+
+
+def binary_file_listing(spark: SparkSession, landing_dir: str, glob: str = "*.pdf") -> DataFrame:
+    """The report landing folder read as a stream of files (binary-file source, only names
+    matching ``glob``, subfolders included), in the listing layout the pipeline takes."""
+    stream = folder_stream(
+        spark, landing_dir, BINARY_FILE_SCHEMA, "binaryFile", pathGlobFilter=glob, recursiveFileLookup="true"
+    )
+    return stream.select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
+
+
 def raw_batch(batch: DataFrame, suffix: str = ".pdf") -> DataFrame:
     """Raw report rows of one micro-batch of file listings: matching names only, the
     earliest version of each path."""

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from roastery.session import table_path, use_utc
 from roastery.sources.schemas import BY_NAME
+from roastery.sources.writers import NULL_TEXT
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -68,7 +69,16 @@ def folder_stream(spark: SparkSession, path: str, schema: StructType, fmt: str =
     for k, v in options.items():
         reader = reader.option(k, v)
     if fmt == "csv":
-        return reader.option("header", True).option("emptyValue", "").csv(path)
+        return (
+            reader.option("header", True)
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("emptyValue", "")
+            .option("nullValue", NULL_TEXT)
+            .option("multiLine", True)
+            .csv(path)
+        )
     if fmt == "binaryFile":
         return reader.format("binaryFile").load(path)
     return reader.parquet(path)

@@ -20,7 +20,7 @@ from roastery.operators import star
 from roastery.sources import writers
 from roastery.sources.schemas import DIM_PRODUCT, DIM_STORE, FACT_SALES_RAW, columns
 from roastery.streaming.batches import BatchTable
-from roastery.streaming.files import landed_stream, run_batches, to_file_table
+from roastery.streaming.files import folder_stream, landed_stream, run_batches, to_file_table
 
 SILVER = {"fact_sales_raw": FACT_SALES_RAW, "dim_store": DIM_STORE, "dim_product": DIM_PRODUCT}
 SILVER_NAMES = {"fact_sales_raw": "silver_sales", "dim_store": "silver_store", "dim_product": "silver_product"}
@@ -48,6 +48,14 @@ def ingest_silver(spark: SparkSession, data_dir: str, tables: SalesTables, lande
     return read_silver(spark, tables, landed)
 
 
+def ingest_csv_silver(spark: SparkSession, landing_dir: str, tables: SalesTables, landed: str) -> DataFrame:
+    """Append newly landed comma-separated files (with a header) of one dimension to its
+    silver table under the declared schema; returns the silver table."""
+    stream = folder_stream(spark, landing_dir, SILVER[landed], "csv")
+    to_file_table(stream, tables.silver(landed), tables.checkpoint(landed))
+    return read_silver(spark, tables, landed)
+
+
 def read_silver(spark: SparkSession, tables: SalesTables, landed: str) -> DataFrame:
     schema: StructType = SILVER[landed]
     return spark.read.schema(schema).parquet(tables.silver(landed))
