@@ -107,19 +107,6 @@ def store_ranges(store: DataFrame, open_end_default: str | None = None) -> DataF
     ).distinct()
 
 
-def active_range_filter(fact: DataFrame, store: DataFrame, date: Column | None = None) -> DataFrame:
-    """Keep lines dated within at least one of their store's ranges (bounds inclusive,
-    a missing bound is open). Lines of unknown stores are dropped; no line is multiplied."""
-    d = D.date_from_key("date_key") if date is None else date
-    ranges = sized_broadcast(store_ranges(store).alias("r"))
-    cond = (
-        (F.col("f.store_key") == F.col("r.store_key"))
-        & (F.col("r.start_date").isNull() | (d >= F.col("r.start_date")))
-        & (F.col("r.end_date").isNull() | (d <= F.col("r.end_date")))
-    )
-    return fact.alias("f").join(ranges, cond, "left_semi")
-
-
 def date_spine(store: DataFrame, open_end_default: str = "2026-12-31") -> DataFrame:
     """One row per day of each distinct store range, both ends inclusive.
 
