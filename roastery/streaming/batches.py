@@ -19,8 +19,12 @@ from roastery.streaming.files import path_exists
 
 @dataclass(frozen=True)
 class BatchTable:
+    """``partition_by`` adds folders below each batch (such as a day), so readers that
+    filter on those columns only list and read the folders they need."""
+
     root: str
     schema: StructType
+    partition_by: tuple[str, ...] = ()
 
     def _full_schema(self) -> StructType:
         return StructType([*self.schema.fields, StructField("batch_id", LongType())])
@@ -28,18 +32,19 @@ class BatchTable:
     def ensure(self, spark: SparkSession) -> None:
         """Create the table (an empty seed batch) if it does not exist."""
         if not path_exists(spark, f"{self.root}/batch_id=-1"):
-            spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(f"{self.root}/batch_id=-1")
+            self.write(spark.createDataFrame([], self.schema), -1)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Store the rows of micro-batch ``batch_id``, replacing an earlier attempt of it."""
-        df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode("overwrite").parquet(
-            f"{self.root}/batch_id={batch_id}"
-        )
+        rows = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        rows.write.mode("overwrite").partitionBy(*self.partition_by).parquet(f"{self.root}/batch_id={batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All stored rows, with their batch_id."""
         self.ensure(spark)
-        return spark.read.schema(self._full_schema()).parquet(self.root)
+        return spark.read.schema(self._full_schema()).parquet(self.root).select(
+            *[f.name for f in self._full_schema().fields]
+        )
 
     def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """Rows written by batches earlier than ``batch_id`` (partition pruning on the folder)."""

@@ -19,7 +19,7 @@ from roastery.streaming.files import landed_stream, run_batches
 
 USAGE_SEEN_SCHEMA = columns(
     "request_id STRING, hour TIMESTAMP, endpoint_name STRING, input_token_count BIGINT, "
-    "output_token_count BIGINT, latency_ms BIGINT"
+    "output_token_count BIGINT, latency_ms BIGINT, day DATE"
 )
 
 FAULT_SEEN_SCHEMA = columns(
@@ -50,17 +50,19 @@ def stream_usage_hourly(spark: SparkSession, data_dir: str, root: str, max_files
     A batch stores only requests no earlier batch stored; the hourly table is the sum of
     stored requests per (hour, endpoint), so replayed rows never count twice.
     """
-    seen = BatchTable(f"{root}/usage_requests", USAGE_SEEN_SCHEMA)
+    seen = BatchTable(f"{root}/usage_requests", USAGE_SEEN_SCHEMA, ("day",))
     seen.ensure(spark)
     log = landed_stream(spark, data_dir, "endpoint_usage", max_files_per_trigger=max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = (
-            batch.dropDuplicates(["request_id"])
-            .join(seen.before(spark, batch_id).select("request_id"), "request_id", "left_anti")
-            .withColumn("hour", F.date_trunc("hour", "request_time"))
+        # Copies of a request are identical rows, so they share its day: only stored days
+        # that this batch touches need checking, and the day folders prune the rest.
+        rows = batch.dropDuplicates(["request_id"]).withColumns(
+            {"hour": F.date_trunc("hour", "request_time"), "day": F.to_date("request_time")}
         )
-        seen.write(fresh, batch_id)
+        lo, hi = rows.agg(F.min("day"), F.max("day")).first()
+        earlier = seen.before(spark, batch_id).where(F.col("day").between(F.lit(lo), F.lit(hi)))
+        seen.write(rows.join(earlier.select("request_id"), "request_id", "left_anti"), batch_id)
 
     run_batches(log, handle, f"{root}/_checkpoints/usage_hourly")
     return seen.read(spark).groupBy("hour", "endpoint_name").agg(
@@ -83,11 +85,11 @@ def stream_fault_alerts(
     """Raise an alert per fault whose machine and code reach ``n`` faults within ``days``
     days, late events included; each alert is appended once.
 
-    A batch stores its new registered faults, then recomputes window counts only for the
-    (machine, code) keys it touched, over the days its faults can affect, and appends the
-    alerts no earlier batch raised.
+    A batch stores its new registered faults (in day folders), then recomputes window
+    counts only for the (machine, code) keys it touched, reading only the day folders its
+    faults can affect, and appends the alerts no earlier batch raised.
     """
-    events = BatchTable(f"{root}/fault_events", FAULT_SEEN_SCHEMA)
+    events = BatchTable(f"{root}/fault_events", FAULT_SEEN_SCHEMA, ("day",))
     alerts = BatchTable(f"{root}/fault_alerts", ALERT_SCHEMA)
     events.ensure(spark)
     alerts.ensure(spark)
@@ -107,9 +109,14 @@ def stream_fault_alerts(
         span = touched.groupBy("machine_id", "fault_code").agg(
             F.min("day").alias("lo"), F.date_add(F.max("day"), days - 1).alias("hi")
         )
+        first_day, last_day = span.agg(F.min("lo"), F.max("hi")).first()
+        if first_day is None:
+            alerts.write(spark.createDataFrame([], ALERT_SCHEMA), batch_id)
+            return
         history = (
             events.read(spark)
             .where(F.col("batch_id") <= batch_id)
+            .where(F.col("day").between(F.date_sub(F.lit(first_day), days - 1), F.lit(last_day)))
             .join(span, ["machine_id", "fault_code"])
             .where(F.col("day").between(F.date_sub("lo", days - 1), F.col("hi")))
             .select("event_id", "machine_id", "fault_code", "event_ts", "day")
