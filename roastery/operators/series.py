@@ -335,3 +335,25 @@ def forecast_daily(
         holiday_ratio.alias("holiday_ratio"),
         "is_holiday",
     )
+
+
+def forecast_backtest(dense: DataFrame, holidays: DataFrame, horizon_days: int = 28, baseline_days: int = 56) -> DataFrame:
+    """Judge :func:`forecast_daily` on history: hold out each store's last ``horizon_days``
+    days, forecast them from the days before, and report per store the held-out days,
+    the mean absolute error, and the mean actual and forecast quantities."""
+    end_date = dense.agg(F.max("date")).first()[0]
+    if end_date is None:
+        return dense.sparkSession.createDataFrame(
+            [], "store_key bigint, days bigint, mean_abs_error double, mean_actual double, mean_forecast double"
+        )
+    cut = F.date_sub(F.lit(end_date).cast("date"), horizon_days)
+    history = dense.where(F.col("date") <= cut)
+    actual = dense.where(F.col("date") > cut).select("store_key", "date", F.col("quantity").alias("actual"))
+    fc = forecast_daily(history, holidays, horizon_days, baseline_days).select("store_key", "date", "forecast_quantity")
+    joined = fc.join(actual, ["store_key", "date"])
+    return joined.groupBy("store_key").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.avg(F.abs(F.col("forecast_quantity") - F.col("actual"))).alias("mean_abs_error"),
+        F.avg("actual").alias("mean_actual"),
+        F.avg("forecast_quantity").alias("mean_forecast"),
+    )

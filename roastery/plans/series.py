@@ -215,6 +215,14 @@ def volume_forecast(spark: SparkSession, data_dir: str, horizon_days: int = 28)
     return series.forecast_daily(dense, t.holidays, horizon_days)
 
 
+def volume_forecast_accuracy(spark: SparkSession, data_dir: str, horizon_days: int = 28) -> DataFrame:
+    """Back-test of the daily forecast: the last 28 days of each store held out and
+    forecast from the days before, with the mean absolute error per store."""
+    t = Tables(spark, data_dir)
+    dense = series.dense_daily_series(t.fact_sales_raw, date_spine(t.dim_store))
+    return series.forecast_backtest(dense, t.holidays, horizon_days)
+
+
 def seasonal_factor_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekday, season, growth and disruption multipliers fitted to the observed series."""
     t = Tables(spark, data_dir)

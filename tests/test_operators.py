@@ -199,3 +199,11 @@ def test_rating_judge_scores_finished_traces(spark, sf_dir):
     finished = {r.trace_id for r in TR.trace_summary(spans).where("state IS NOT NULL").collect()}
     assert {r.trace_id for r in out} == finished
     assert all(0.0 <= r.p_grounded <= 1.0 for r in out)
+
+
+def test_forecast_backtest_covers_held_out_days(spark, small_dir):
+    from roastery.plans import series as plans_series
+
+    out = plans_series.volume_forecast_accuracy(spark, small_dir).collect()
+    assert out
+    assert all(1 <= r.days <= 28 and r.mean_abs_error >= 0 for r in out)
