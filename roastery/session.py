@@ -3,8 +3,8 @@
 * Times are interpreted in UTC, so hour and day boundaries do not depend on where the
   Spark driver runs.
 * Jobs that write tables or stream checkpoints put them under the shared folder that the
-  cluster names in ``spark.checkpoint.dir``; each run takes a fresh sub-folder, so nothing
-  written by an earlier run is ever removed.
+  cluster names in ``spark.checkpoint.dir`` (else inside the warehouse folder); each run
+  takes a fresh sub-folder, so nothing written by an earlier run is ever removed.
 """
 
 from __future__ import annotations
@@ -32,20 +32,27 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir)."""
+    """The shared folder for stored tables and stream checkpoints.
+
+    ``spark.checkpoint.dir`` (or the context's checkpoint directory) when set; otherwise a
+    folder inside ``spark.sql.warehouse.dir``, which a cluster keeps on shared storage.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise ValueError(
-            "spark.checkpoint.dir is not set: jobs that store tables or stream "
-            "checkpoints need a shared folder that every executor can reach"
-        )
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_roastery_checkpoints"
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Give ``DataFrame.checkpoint()`` a directory when the session has none set."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
