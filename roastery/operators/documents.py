@@ -11,8 +11,9 @@ the JVM on the executors, one file per row, without a Python round trip.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,12 +93,40 @@ def element_array(content="content") -> Column:
     return F.when(valid, F.when(is_html, _html_elements(text)).otherwise(_line_elements(text)))
 
 
-def layout_elements(files: DataFrame) -> DataFrame:
+def decode_with(files: DataFrame, decoder: Callable[[bytes], str | None]) -> DataFrame:
+    """Pass files whose bytes are not UTF-8 text through a caller-supplied codec.
+
+    ``decoder`` turns one file's bytes into text (for example a PDF text extractor) or
+    returns None. It runs as a pandas UDF, in Arrow batches on the executors, and only on
+    the files that need it; text files never leave the JVM. A decoder error or None
+    leaves the file unreadable, which the parser records as an error.
+    """
+
+    def one(b):
+        if b is None:
+            return None
+        try:
+            text = decoder(bytes(b))
+        except Exception:
+            return None
+        return None if text is None else text.encode("utf-8")
+
+    @F.pandas_udf("binary")
+    def decode(contents: pd.Series) -> pd.Series:
+        return contents.map(one)
+
+    valid = F.coalesce(F.is_valid_utf8(F.col("content").cast("string")), F.lit(False))
+    return files.where(valid).unionByName(files.where(~valid).withColumn("content", decode("content")))
+
+
+def layout_elements(files: DataFrame, decoder: Callable[[bytes], str | None] | None = None) -> DataFrame:
     """One row per element: source_file, element_index (from 0), element_type, content.
 
-    Invalid UTF-8 gives one row with type 'error' and null content; files without
-    elements give no rows.
+    Invalid UTF-8 (after the optional ``decoder``) gives one row with type 'error' and
+    null content; files without elements give no rows.
     """
+    if decoder is not None:
+        files = decode_with(files, decoder)
     err = F.array(F.struct(F.lit("error").alias("element_type"), F.lit(None).cast("string").alias("content")))
     els = F.coalesce(element_array("content"), err)
     return files.select(file_name("path").alias("source_file"), F.posexplode(els).alias("element_index", "e")).select(
@@ -113,8 +142,12 @@ def elements_to_text(elements: Column) -> Column:
     return F.array_join(F.transform(elements, lambda e: e["content"]), "\n")
 
 
-def raw_reports(files: DataFrame, ingested_at: Column | None = None) -> DataFrame:
+def raw_reports(
+    files: DataFrame, ingested_at: Column | None = None, decoder: Callable[[bytes], str | None] | None = None
+) -> DataFrame:
     """Raw report rows: source_file, raw_text (null when unreadable), ingested_at, parse_error."""
+    if decoder is not None:
+        files = decode_with(files, decoder)
     els = element_array("content")
     return files.select(
         file_name("path").alias("source_file"),

@@ -159,3 +159,18 @@ def test_full_refresh_takes_current_versions(spark, sf_dir):
     assert set(full) == set(want)
     for k, r in want.items():
         assert all(getattr(full[k], f) == getattr(r, f) for f in docs.REPORT_FIELDS)
+
+
+def test_supplied_decoder_reads_other_encodings(spark):
+    # Made-up file in Latin-1, which is not valid UTF-8, and a decoder supplied for it.
+    latin = "Machine ID: EM-0000009\nLocation: Zürich".encode("latin-1")
+    df = files(spark, [("/l/x.pdf", T0, len(latin), bytearray(latin)), ("/l/y.pdf", T0, 3, bytearray(BAD))])
+    plain = {r.source_file: r.element_type for r in docs.layout_elements(df).collect()}
+    assert plain == {"x.pdf": "error", "y.pdf": "error"}
+
+    def decoder(b: bytes):
+        return None if b.startswith(b"\xff") else b.decode("latin-1")
+
+    out = docs.extract_fields(docs.raw_reports(df, decoder=decoder)).collect()
+    got = {r.source_file: (r.machine_id, r.location_name) for r in out}
+    assert got == {"x.pdf": ("EM-0000009", "Zürich"), "y.pdf": (None, None)}
