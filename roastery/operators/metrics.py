@@ -141,10 +141,16 @@ class MetricModel:
 
         A range frame over the day number looks back one calendar day, so a day without
         rows leaves the next day's previous value null (``lag`` would bridge the gap).
-        The window is partitioned by the non-date dimensions only.
+        The window is partitioned by the non-date dimensions only; with none, the days are
+        joined to their previous day instead.
         """
         name = self.resolve_measure(measure).name
         daily = self.query([*dims, "date"], [name], where)
+        if not dims:
+            # Chain-wide: join each day to the day before instead of a window without a
+            # partition key, so no step gathers all days into one task.
+            before = daily.select(F.date_add("date", 1).alias("date"), F.col(name).alias(f"{name}_previous_day"))
+            return daily.join(before, "date", "left")
         w = Window.partitionBy(*dims).orderBy(F.unix_date("date")).rangeBetween(-1, -1)
         return daily.withColumn(f"{name}_previous_day", F.sum(name).over(w))
 

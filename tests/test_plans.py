@@ -19,7 +19,7 @@ def plan_text(df) -> str:
 
 
 NATIVE_JOBS = [
-    sales.fiscal_channel_revenue, sales.metric_query, sales.star_join, sales.previous_day_measure,
+    sales.fiscal_channel_revenue, sales.metric_query, sales.star_join, sales.previous_day_measure, sales.previous_day_diff,
     sales.semiadditive_last, sales.loyalty_segment_revenue, sales.active_range_filter, sales.approx_distinct_customers,
     series.adjust_series, series.hash_normal, series.daily_store_series,
     maintenance.repeat_faults, maintenance.attention_ranking, assistant.retrieve_documents, assistant.pii_mask,
