@@ -10,7 +10,7 @@ from roastery.operators import judge as J
 from roastery.operators import text as T
 from roastery.operators import traces as TR
 from roastery.operators import usage as U
-from roastery.session import new_run_dir
+from roastery.session import ensure_checkpoint_dir, new_run_dir
 from roastery.sources.tables import Tables
 
 AS_OF = "2026-12-31"
@@ -119,7 +119,9 @@ def rating_judge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a grounding judge from reviewer votes and score every finished trace; the
     model and its held-out AUC are stored in this run's folder."""
     t = Tables(spark, data_dir)
-    feats = J.trace_features(t.trace_spans, t.fault_events, t.order_requests)
+    ensure_checkpoint_dir(spark)
+    # Training, evaluation and scoring each pass over the features: compute them once.
+    feats = J.trace_features(t.trace_spans, t.fault_events, t.order_requests).checkpoint()
     labels = TR.grounding_labels(t.trace_ratings)
     judge = J.train(feats, labels)
     run = new_run_dir(spark, "rating_judge")
