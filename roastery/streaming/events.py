@@ -19,11 +19,11 @@ from roastery.streaming.files import landed_stream, run_batches
 
 USAGE_SEEN_SCHEMA = columns(
     "request_id STRING, hour TIMESTAMP, endpoint_name STRING, input_token_count BIGINT, "
-    "output_token_count BIGINT, latency_ms BIGINT, day DATE"
+    "output_token_count BIGINT, latency_ms BIGINT, day DATE, month DATE"
 )
 
 FAULT_SEEN_SCHEMA = columns(
-    "event_id STRING, machine_id STRING, fault_code STRING, event_ts TIMESTAMP, day DATE"
+    "event_id STRING, machine_id STRING, fault_code STRING, event_ts TIMESTAMP, day DATE, month DATE"
 )
 
 ALERT_SCHEMA = columns(
@@ -50,18 +50,20 @@ def stream_usage_hourly(spark: SparkSession, data_dir: str, root: str, max_files
     A batch stores only requests no earlier batch stored; the hourly table is the sum of
     stored requests per (hour, endpoint), so replayed rows never count twice.
     """
-    seen = BatchTable(f"{root}/usage_requests", USAGE_SEEN_SCHEMA, ("day",))
+    seen = BatchTable(f"{root}/usage_requests", USAGE_SEEN_SCHEMA, ("month",))
     seen.ensure(spark)
     log = landed_stream(spark, data_dir, "endpoint_usage", max_files_per_trigger=max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Copies of a request are identical rows, so they share its day: only stored days
-        # that this batch touches need checking, and the day folders prune the rest.
+        # that this batch touches need checking, and the month folders prune the rest.
         rows = batch.dropDuplicates(["request_id"]).withColumns(
             {"hour": F.date_trunc("hour", "request_time"), "day": F.to_date("request_time")}
-        )
+        ).withColumn("month", F.trunc("day", "month"))
         lo, hi = rows.agg(F.min("day"), F.max("day")).first()
-        earlier = seen.before(spark, batch_id).where(F.col("day").between(F.lit(lo), F.lit(hi)))
+        earlier = seen.before(spark, batch_id).where(
+            F.col("month").between(F.trunc(F.lit(lo), "month"), F.lit(hi)) & F.col("day").between(F.lit(lo), F.lit(hi))
+        )
         seen.write(rows.join(earlier.select("request_id"), "request_id", "left_anti"), batch_id)
 
     run_batches(log, handle, f"{root}/_checkpoints/usage_hourly")
@@ -85,11 +87,11 @@ def stream_fault_alerts(
     """Raise an alert per fault whose machine and code reach ``n`` faults within ``days``
     days, late events included; each alert is appended once.
 
-    A batch stores its new registered faults (in day folders), then recomputes window
-    counts only for the (machine, code) keys it touched, reading only the day folders its
+    A batch stores its new registered faults (in month folders), then recomputes window
+    counts only for the (machine, code) keys it touched, reading only the months its
     faults can affect, and appends the alerts no earlier batch raised.
     """
-    events = BatchTable(f"{root}/fault_events", FAULT_SEEN_SCHEMA, ("day",))
+    events = BatchTable(f"{root}/fault_events", FAULT_SEEN_SCHEMA, ("month",))
     alerts = BatchTable(f"{root}/fault_alerts", ALERT_SCHEMA)
     events.ensure(spark)
     alerts.ensure(spark)
@@ -102,6 +104,7 @@ def stream_fault_alerts(
             .join(ids, "machine_id", "left_semi")
             .join(events.before(spark, batch_id).select("event_id"), "event_id", "left_anti")
             .withColumn("day", F.to_date("event_ts"))
+            .withColumn("month", F.trunc("day", "month"))
         )
         events.write(fresh, batch_id)
         stored_new = events.read(spark).where(F.col("batch_id") == batch_id)
@@ -116,6 +119,7 @@ def stream_fault_alerts(
         history = (
             events.read(spark)
             .where(F.col("batch_id") <= batch_id)
+            .where(F.col("month").between(F.trunc(F.date_sub(F.lit(first_day), days - 1), "month"), F.lit(last_day)))
             .where(F.col("day").between(F.date_sub(F.lit(first_day), days - 1), F.lit(last_day)))
             .join(span, ["machine_id", "fault_code"])
             .where(F.col("day").between(F.date_sub("lo", days - 1), F.col("hi")))
