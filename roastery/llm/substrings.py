@@ -310,13 +310,14 @@ def remove_ranges(text: bytes, starts: list[tuple[int, int]], n_bytes: int) -> t
     return b"".join(kept), spans
 
 
-def remove_repeats(docs: DataFrame, n_bytes: int = 400, id_col: str = "doc_id", text_col: str = "text", carry: tuple[str, ...] = ()) -> DataFrame:
+def remove_repeats(docs: DataFrame, n_bytes: int = 400, id_col: str = "doc_id", text_col: str = "text", carry: tuple[str, ...] = (), as_text: bool = False) -> DataFrame:
     """One row per document: ``id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept`` (binary), ``carry``.
 
     Each byte of the UTF-8 text that lies in a string of ``n_bytes`` (128 at least) which also starts
     anywhere else, in the same or another text, is removed; strings are judged on the input. A text
     that is null, empty or shorter stays as it is. Of texts that occur twice nothing stays. Rows
-    repeated whole count as documents of their own. ``carry`` columns are handed on.
+    repeated whole count as documents of their own. ``carry`` columns are handed on. ``as_text`` gives
+    ``kept`` as a string, without the bytes that stay of a character that a cut divides.
     """
     if n_bytes < 2 * GRAM:
         raise ValueError(f"n_bytes must be {2 * GRAM} at least")
@@ -335,11 +336,12 @@ def remove_repeats(docs: DataFrame, n_bytes: int = 400, id_col: str = "doc_id",
             for row, text in enumerate(utf8_texts(batch.column("text"))):
                 ranges = [(s["low"], s["high"]) for s in batch.column("starts")[row].as_py() or ()]
                 kept, spans = remove_ranges(text, ranges, n_bytes) if ranges else (text, 0)
-                out.append((len(text), len(text) - len(kept), spans, kept))
-            made = [pa.array(c, t) for c, t in zip(zip(*out), [*[pa.int64()] * 3, pa.binary()])] if out else [pa.array([], t) for t in [*[pa.int64()] * 3, pa.binary()]]
+                out.append((len(text), len(text) - len(kept), spans, kept.decode("utf-8", "ignore") if as_text else kept))
+            made = [pa.array(c, t) for c, t in zip(zip(*out) if out else [()] * 4, kinds)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), *made, *(batch.column(c) for c in carry)], names)
 
     names = ["id", "n_bytes", "n_removed", "n_spans", "kept", *carry]
-    schema = "id long, n_bytes long, n_removed long, n_spans long, kept binary" + "".join(f", `{c}` {types[c]}" for c in carry)
+    kinds = [*[pa.int64()] * 3, pa.string() if as_text else pa.binary()]
+    schema = f"id long, n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}" + "".join(f", `{c}` {types[c]}" for c in carry)
     joined = rows.join(repeated_spans(rows, n_bytes, "text"), KEY, "left")
     return joined.mapInArrow(strip, schema)
