@@ -40,17 +40,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents without passages of 400 bytes that are found elsewhere; n_chars follows the text.
-
-    Of a character that a cut divides, the bytes that stay are dropped.
-    """
+    """All documents without passages of 400 bytes that are found elsewhere; n_chars follows the text."""
     others = docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
-    cut = substrings.remove_repeats(others, n_bytes=400, carry=("row",))
-    text = F.regexp_replace(F.decode("kept", "UTF-8"), "�", "")
-    columns = {c: F.col("row")[c] for c in docs.columns if c != "text"} | {"text": F.col("new_text")}
+    cut = substrings.remove_repeats(others, n_bytes=400, carry=("row",), as_text=True)
+    columns = {c: F.col("row")[c] for c in docs.columns if c != "text"} | {"text": F.col("kept")}
     if "n_chars" in columns:
-        columns["n_chars"] = F.when(F.col("n_removed") > 0, F.length("new_text")).otherwise(columns["n_chars"]).cast("long")
-    return cut.withColumn("new_text", text).select(*[columns[c].alias(c) for c in docs.columns])
+        columns["n_chars"] = F.when(F.col("n_removed") > 0, F.length("kept")).otherwise(columns["n_chars"]).cast("long")
+    return cut.select(*[columns[c].alias(c) for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
