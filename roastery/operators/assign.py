@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roastery.functions.draws import keyed_uniform
-from roastery.operators.joins import join_dimension, sized_broadcast
+from roastery.operators.joins import join_dimension
 
 LINE_IDS = ("store_key", "date_key", "txn_seq")
 
@@ -46,7 +46,7 @@ def weighted_product_assign(
     row per store (an array of at most the product count), joined to the lines, so the
     hot store costs no more than any other and no line is multiplied.
     """
-    known = sized_broadcast(product.select("product_key").distinct())
+    known = product.select("product_key").distinct()
     sold = lines.join(known, "product_key", "left_semi")
     per_store = sold.groupBy("store_key", "product_key").agg(F.count(F.lit(1)).alias("weight"))
     store_mix = _mix_array(per_store, ["store_key"]).withColumnRenamed("mix", "_store_mix")

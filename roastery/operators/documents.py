@@ -11,6 +11,7 @@ the JVM on the executors, one file per row, without a Python round trip.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 import pandas as pd
@@ -43,6 +44,11 @@ _ELEMENT_RE = rf"(?is)<({_TAG_ALT})\b[^>]*>(.*?)</(?:{_TAG_ALT})\s*>"
 _DROP_RE = r"(?is)<(script|style)\b[^>]*>.*?</(script|style)\s*>"
 
 
+def stripped(text: Column) -> Column:
+    """Without leading and trailing white space of any kind."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def file_name(path="path") -> Column:
     """Last component of a file path."""
     col = F.col(path) if isinstance(path, str) else path
@@ -76,7 +82,7 @@ def _html_elements(text: Column) -> Column:
 
 
 def _line_elements(text: Column) -> Column:
-    lines = F.transform(F.split(text, r"\r?\n|\r"), lambda s: F.trim(s))
+    lines = F.transform(F.split(text, r"\r?\n|\r"), stripped)
     kept = F.filter(lines, lambda s: s != "")
     return F.transform(kept, lambda s: F.struct(F.lit("paragraph").alias("element_type"), s.alias("content")))
 
@@ -89,7 +95,7 @@ def element_array(content="content") -> Column:
     raw = F.col(content) if isinstance(content, str) else content
     text = raw.cast("string")
     valid = F.is_valid_utf8(text)
-    is_html = F.lower(F.ltrim(text)).startswith("<html")
+    is_html = text.rlike(r"(?i)^\s*<html")
     return F.when(valid, F.when(is_html, _html_elements(text)).otherwise(_line_elements(text)))
 
 
@@ -162,19 +168,22 @@ def raw_reports(
 def label_value(text: Column, label: str) -> Column:
     """Value of the first 'Label: value' line (label case-insensitive, spaces allowed before
     the colon); trimmed, null when absent or empty."""
-    words = r"\s+".join(label.split())
+    words = re.escape(label).replace(r"\ ", " ")
     pattern = rf"(?im)^[ \t]*{words}[ \t]*:[ \t]*([^\r\n]*)$"
     got = F.regexp_extract(text, pattern, 1)
-    return F.when(text.rlike(pattern), F.nullif(F.trim(got), F.lit("")))
+    return F.when(text.rlike(pattern), F.nullif(stripped(got), F.lit("")))
 
 
-def extract_fields(raw: DataFrame, fields: dict[str, str] = REPORT_FIELDS, text_col: str = "raw_text") -> DataFrame:
-    """Structured reports: one column per named field, then extracted_at = ingested_at."""
+def extract_fields(
+    raw: DataFrame, fields: dict[str, str] = REPORT_FIELDS, text_col: str = "raw_text", keep: Sequence[str] = ()
+) -> DataFrame:
+    """Structured reports: one column per named field, then extracted_at = ingested_at and the ``keep`` columns."""
     t = F.col(text_col)
     return raw.select(
         "source_file",
         *[label_value(t, label).alias(name) for name, label in fields.items()],
         F.col("ingested_at").alias("extracted_at"),
+        *keep,
     )
 
 

@@ -1,39 +1,15 @@
-"""Join helpers that broadcast a side only after checking its size."""
+"""Join of a large table to a dimension."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-#: Largest number of rows a dimension may have to be shipped whole to every task.
-#: A dimension row here is well under 1 KB, so this stays far below executor memory.
-BROADCAST_MAX_ROWS = 2_000_000
 
+def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join a large table to a dimension.
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Counts at most ``max_rows + 1`` rows, so the check costs one bounded scan of the
-    small side, never of the large one.
+    Spark broadcasts the dimension if its size in bytes, known from the files or measured at run
+    time, is below the session's threshold; otherwise it shuffles and splits skewed keys (such as
+    the online flagship store).
     """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it is proven small; otherwise ``df`` for a shuffle join.
-
-    Beyond the bound the join falls back to a sort-merge join on the key; adaptive
-    execution then splits any skewed key partition (such as the online flagship store).
-    """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
-def join_dimension(
-    fact: DataFrame,
-    dim: DataFrame,
-    on,
-    how: str = "inner",
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Join a large table to a dimension, broadcasting the dimension when it is small."""
-    return fact.join(sized_broadcast(dim, max_broadcast_rows), on, how)
+    return fact.join(dim, on, how)

@@ -102,12 +102,13 @@ def assets_with_fault(
 ) -> DataFrame:
     """Machines that logged ``code`` (any code when None), optionally in the last ``days``
     days up to ``as_of``, with the number of such faults and the latest time."""
-    f = registered_faults(machines, faults)
+    # Copies of an event are identical, so filters come before repeats are removed.
     if code is not None:
-        f = f.where(F.col("fault_code") == F.lit(code.strip().upper()))
+        faults = faults.where(norm_id("fault_code") == F.lit(code.strip().upper()))
     if as_of is not None and days is not None:
         end = F.lit(as_of).cast("date")
-        f = f.where(F.col("day").between(F.date_sub(end, days - 1), end))
+        faults = faults.where(F.to_date("event_ts").between(F.date_sub(end, days - 1), end))
+    f = registered_faults(machines, faults)
     return f.groupBy("machine_id").agg(
         F.count(F.lit(1)).alias("fault_count"), F.max("event_ts").alias("last_event_ts")
     )
@@ -119,9 +120,14 @@ FAULT_HISTORY_COLUMNS = [
 ]
 
 
-def fault_history(machines: DataFrame, faults: DataFrame, location: str | None = None) -> DataFrame:
-    """Faults with machine attributes, for one location (exact match) or all, in time order."""
+def fault_history(
+    machines: DataFrame, faults: DataFrame, location: str | None = None, machine: str | None = None
+) -> DataFrame:
+    """Faults with machine attributes, for one location (exact match), one machine or all, in time order."""
     m = distinct_machines(machines)
+    if machine is not None:
+        m = m.where(norm_id("machine_id") == norm_id(F.lit(machine)))
+        faults = faults.where(norm_id("machine_id") == norm_id(F.lit(machine)))
     if location is not None:
         m = m.where(F.col("location_name") == F.lit(location))
     f = registered_faults(machines, faults).drop("day")
@@ -140,18 +146,18 @@ def similar_assets(machines: DataFrame, faults: DataFrame, asset: str) -> DataFr
     pairs = registered_faults(machines, faults).select("machine_id", "fault_code").distinct()
     target = norm_id(F.lit(asset))
     mine = pairs.where(F.col("machine_id") == target).select("fault_code")
-    n_mine = mine.count()
+    n_mine = mine.agg(F.count(F.lit(1))).scalar()
     sizes = pairs.groupBy("machine_id").agg(F.count(F.lit(1)).alias("n_codes"))
     shared = (
         pairs.where(F.col("machine_id") != target)
-        .join(F.broadcast(mine) if n_mine <= 1_000_000 else mine, "fault_code")
+        .join(mine, "fault_code")
         .groupBy("machine_id")
         .agg(F.count(F.lit(1)).alias("shared_codes"))
     )
     return shared.join(sizes, "machine_id").select(
         "machine_id",
         "shared_codes",
-        (F.col("shared_codes") / (F.col("n_codes") + F.lit(n_mine) - F.col("shared_codes"))).alias("jaccard"),
+        (F.col("shared_codes") / (F.col("n_codes") + n_mine - F.col("shared_codes"))).alias("jaccard"),
     )
 
 

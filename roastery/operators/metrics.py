@@ -152,7 +152,8 @@ class MetricModel:
             before = daily.select(F.date_add("date", 1).alias("date"), F.col(name).alias(f"{name}_previous_day"))
             return daily.join(before, "date", "left")
         w = Window.partitionBy(*dims).orderBy(F.unix_date("date")).rangeBetween(-1, -1)
-        return daily.withColumn(f"{name}_previous_day", F.sum(name).over(w))
+        # Rows without a date have no day before; the frame would give them their own total.
+        return daily.withColumn(f"{name}_previous_day", F.when(F.col("date").isNotNull(), F.sum(name).over(w)))
 
     def semiadditive_last(
         self,

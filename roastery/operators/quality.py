@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roastery.functions import dates as D
-from roastery.operators.joins import sized_broadcast
 from roastery.operators.series import admitted, store_profile
 from roastery.sources import writers
 
@@ -23,8 +22,8 @@ def line_checks(fact: DataFrame, store: DataFrame, product: DataFrame, customers
     Store ranges and product keys are one row per key, joined as broadcasts when small,
     so no line is multiplied and the hot store needs no shuffle.
     """
-    prof = sized_broadcast(store_profile(store).select("store_key", F.col("ranges").alias("_ranges")))
-    keys = sized_broadcast(product.select("product_key").distinct().withColumn("_known_product", F.lit(True)))
+    prof = store_profile(store).select("store_key", F.col("ranges").alias("_ranges"))
+    keys = product.select("product_key").distinct().withColumn("_known_product", F.lit(True))
     rows = fact.join(prof, "store_key", "left").join(keys, "product_key", "left")
     d = D.date_from_key("date_key")
     local = F.col("customer_key") - F.col("store_key") * 100000

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roastery.functions import dates as D
 from roastery.functions import factors as X
-from roastery.operators.joins import join_dimension, sized_broadcast
+from roastery.operators.joins import join_dimension
 
 
 def daily_series(fact: DataFrame, value: str = "quantity_sold", out: str = "quantity") -> DataFrame:
@@ -31,7 +31,7 @@ def holiday_dates(holidays: DataFrame) -> DataFrame:
 
 def with_holiday_flag(series: DataFrame, holidays: DataFrame, date: str = "date") -> DataFrame:
     """Add ``is_holiday``; joins a broadcast of distinct holiday dates, never multiplying rows."""
-    h = sized_broadcast(holiday_dates(holidays).withColumnRenamed("date", "_hday").withColumn("_hflag", F.lit(True)))
+    h = holiday_dates(holidays).withColumnRenamed("date", "_hday").withColumn("_hflag", F.lit(True))
     return (
         series.join(h, F.col(date) == F.col("_hday"), "left")
         .withColumn("is_holiday", F.coalesce(F.col("_hflag"), F.lit(False)))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastery.functions import dates as D
-from roastery.operators.joins import join_dimension, sized_broadcast
+from roastery.operators.joins import join_dimension
 
 #: Columns of the gold sales fact, in order.
 GOLD_FACT_COLUMNS = [
@@ -204,7 +204,7 @@ def date_dimension(spark: SparkSession, start: str, end, holidays: DataFrame) ->
     else:
         bounds = end.select(F.lit(start).cast("date").alias("s"), F.col("end_date").alias("e"))
     days = bounds.select(F.explode(F.sequence("s", "e", F.expr("INTERVAL 1 DAY"))).alias("date"))
-    hol = sized_broadcast(holidays.select(F.col("holiday_date").alias("date")).distinct()).withColumn(
+    hol = holidays.select(F.col("holiday_date").alias("date")).distinct().withColumn(
         "is_public_holiday", F.lit(True)
     )
     attrs = D.calendar_attributes("date")

@@ -3,7 +3,7 @@ latency percentiles. Each request_id counts once (a row logged twice is one requ
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Prices in USD per million tokens: endpoint -> (input, output).
@@ -27,7 +27,7 @@ def price_table(spark: SparkSession, prices: dict[str, tuple[float, float]] = PR
 
 def hourly(log: DataFrame, endpoint: str) -> DataFrame:
     """Requests and tokens per hour and requester for one endpoint, newest hour first."""
-    r = distinct_requests(log).where(F.col("endpoint_name") == endpoint)
+    r = distinct_requests(log.where(F.col("endpoint_name") == endpoint))
     return (
         r.groupBy(F.date_trunc("hour", "request_time").alias("hour"), "requester")
         .agg(
@@ -43,7 +43,9 @@ def summary(log: DataFrame, prices: DataFrame, as_of: str, days: int = 7) -> Dat
     """Per user (requester lower-cased) over the last ``days`` days up to ``as_of``:
     calls, tokens, mean latency and cost from the price list (broadcast join)."""
     end = F.lit(as_of).cast("date")
-    r = distinct_requests(log).where(F.to_date("request_time").between(F.date_sub(end, days - 1), end))
+    # Bounds on the stored time itself reach the scan; copies are identical, so filtering first is safe.
+    since, until = F.date_sub(end, days - 1).cast("timestamp"), F.date_add(end, 1).cast("timestamp")
+    r = distinct_requests(log.where((F.col("request_time") >= since) & (F.col("request_time") < until)))
     r = r.join(F.broadcast(prices), "endpoint_name", "left")
     cost = (
         F.coalesce(F.col("input_token_count"), F.lit(0)) * F.coalesce(F.col("in_price"), F.lit(0.0))
@@ -83,44 +85,22 @@ def limit_audit(log: DataFrame, max_calls: int = 10, max_tokens: int = 20000) ->
     )
 
 
-def _nearest_rank(values, q: float):
-    """Value of a sorted array whose rank fraction (share of values <= it) is nearest q,
-    ties to the smaller value. Only the last copy of each value is a candidate, so the
-    work is linear in the array."""
-    n = F.size(values)
-    idx = F.sequence(F.lit(0), n - 1)
-    last = F.filter(idx, lambda i: (i == n - 1) | (F.element_at(values, i + 1) != F.element_at(values, i + 2)))
-    cand = F.transform(
-        last,
-        lambda i: F.struct(F.abs((i + 1) / n - F.lit(q)).alias("d"), F.element_at(values, i + 1).alias("v")),
-    )
-    return F.array_min(cand)["v"]
+def latency_percentiles(log: DataFrame) -> DataFrame:
+    """p50 and p95 latency per endpoint and UTC day: the latency whose rank fraction (share of
+    requests at or below it) is nearest the target, ties to the smaller latency.
 
+    Requests are first counted per latency value, so a day of any traffic is as many rows as
+    it has distinct latencies, and every group is answered in the same, exact way.
+    """
+    r = distinct_requests(log.where(F.col("latency_ms").isNotNull())).withColumn("day", F.to_date("request_time"))
+    counts = r.groupBy("endpoint_name", "day", "latency_ms").agg(F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy("endpoint_name", "day")
+    upto = group.orderBy("latency_ms").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumns({"calls": F.sum("_n").over(group), "_share": F.sum("_n").over(upto) / F.sum("_n").over(group)})
 
-def latency_percentiles(log: DataFrame, accuracy: int = 10000, exact_up_to: int = 10000) -> DataFrame:
-    """p50 and p95 latency per endpoint and UTC day, each a latency whose rank fraction is
-    within 0.01 of the target (or the nearest one when no value is that close).
+    def nearest(q: float) -> Column:
+        return F.min(F.struct(F.abs(F.col("_share") - F.lit(q)).alias("d"), F.col("latency_ms").alias("v")))["v"]
 
-    Groups of at most ``exact_up_to`` requests are answered exactly from their sorted
-    values (a bounded array per group); larger groups use ``percentile_approx``, whose rank
-    error of 1/accuracy is far inside the 0.01 allowed, so no unbounded group is gathered.
-    """
-    r = distinct_requests(log).where(F.col("latency_ms").isNotNull()).withColumn("day", F.to_date("request_time"))
-    sizes = r.groupBy("endpoint_name", "day").agg(F.count(F.lit(1)).alias("calls"))
-    r = r.join(sizes, ["endpoint_name", "day"])
-    small = (
-        r.where(F.col("calls") <= exact_up_to)
-        .groupBy("endpoint_name", "day", "calls")
-        .agg(F.array_sort(F.collect_list("latency_ms")).alias("v"))
-        .select("endpoint_name", "day", "calls", _nearest_rank(F.col("v"), 0.5).alias("p50"), _nearest_rank(F.col("v"), 0.95).alias("p95"))
-    )
-    large = (
-        r.where(F.col("calls") > exact_up_to)
-        .groupBy("endpoint_name", "day", "calls")
-        .agg(F.percentile_approx("latency_ms", [0.5, 0.95], accuracy).alias("p"))
-        .select("endpoint_name", "day", "calls", F.col("p")[0].alias("p50"), F.col("p")[1].alias("p95"))
-    )
-    return small.unionByName(large).select(
-        "endpoint_name", "day", F.col("calls").cast("bigint"),
-        F.col("p50").cast("bigint").alias("p50_latency_ms"), F.col("p95").cast("bigint").alias("p95_latency_ms"),
+    return ranked.groupBy("endpoint_name", "day", "calls").agg(
+        nearest(0.5).cast("bigint").alias("p50_latency_ms"), nearest(0.95).cast("bigint").alias("p95_latency_ms")
     )

@@ -50,7 +50,6 @@ def gold_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     path = f"{new_run_dir(spark, 'gold_fact_build')}/gold/fact_sales"
     gold = star.gold_fact(t.fact_sales_raw, t.dim_product, t.dim_store)
-    writers.clustered_write(gold, path, ["store_key", "date_key"])
     return writers.clustered_write(gold, path, ["store_key", "date_key"])
 
 
@@ -91,7 +90,6 @@ def partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     returns the dataset read back (store_key restored from the folder names)."""
     f = Tables(spark, data_dir).fact_sales_raw
     path = f"{new_run_dir(spark, 'partitioned_write')}/silver_sales_by_store"
-    writers.partitioned_write(f, path, ["store_key"])
     return writers.partitioned_write(f, path, ["store_key"]).select(*f.columns)
 
 
@@ -100,7 +98,6 @@ def file_export(spark: SparkSession, data_dir: str, fmt: str = "csv") -> DataFra
     export) and return the rows read back under the declared types."""
     store = star.gold_store_dimension(Tables(spark, data_dir).dim_store)
     path = f"{new_run_dir(spark, 'file_export')}/dim_store_export"
-    writers.file_export(store, path, fmt)
     return writers.file_export(store, path, fmt)
 
 
@@ -149,10 +146,9 @@ def asset_briefing(spark: SparkSession, data_dir: str, as_of: str = "2026-12-31"
     t = Tables(spark, data_dir)
     files = t.fault_report_files
     reports = docs.extract_fields(docs.raw_reports(docs.first_versions(files.where(docs.name_matches("path")))))
-    latest = docs.latest_report(reports).select(
-        M.norm_id("machine_id").alias("machine_id"), F.col("source_file").alias("latest_report_file")
+    latest = docs.latest_report(reports.withColumn("machine_id", M.norm_id("machine_id"))).select(
+        "machine_id", F.col("source_file").alias("latest_report_file")
     )
-    latest = latest.groupBy("machine_id").agg(F.max("latest_report_file").alias("latest_report_file"))
     orders = O.orders_from_requests(t.order_requests)
     return M.asset_briefing(t.machines, t.fault_events, latest, O.open_parts(orders), as_of)
 

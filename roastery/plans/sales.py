@@ -8,7 +8,9 @@ and compares.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roastery.functions import dates as D
@@ -89,6 +91,12 @@ GROUP BY 1, 2 ORDER BY 1, 2
 """
 
 
+def days_between(first: date, last: date) -> Column:
+    """Lines dated from ``first`` to ``last``; the bounds on the stored key itself reach the scan."""
+    key = F.col("date_key")
+    return key.between(int(f"{first:%Y%m%d}"), int(f"{last:%Y%m%d}")) & D.date_from_key("date_key").isNotNull()
+
+
 def parameter_filter(spark: SparkSession, data_dir: str, onlinesales: str = "false") -> DataFrame:
     """Gold fact rows of one channel (named parameter, default offline) with a valid date."""
     m = model(spark, data_dir)
@@ -108,9 +116,8 @@ FROM m WHERE is_online = false AND d IS NOT NULL
 def default_period(spark: SparkSession, data_dir: str, as_of: str = "2026-12-31", days: int = 30) -> DataFrame:
     """Gold fact rows of the last ``days`` calendar days up to ``as_of`` (inclusive)."""
     m = model(spark, data_dir)
-    d = D.date_from_key("date_key")
-    end = F.lit(as_of).cast("date")
-    return m.rows().where(d.between(F.date_sub(end, days - 1), end)).select(*star.GOLD_FACT_COLUMNS)
+    end = date.fromisoformat(as_of)
+    return m.rows().where(days_between(end - timedelta(days=days - 1), end)).select(*star.GOLD_FACT_COLUMNS)
 
 
 GOLD_ROWS_LAST_30_DAYS_SQL = METRIC_ROWS_SQL + """
@@ -190,12 +197,8 @@ SELECT city AS store_city, SUM(gross) - SUM(cost) - SUM(vat) AS total_profit_usd
 def profit_by_month(spark: SparkSession, data_dir: str, year: int = 2023, fiscal: bool = True) -> DataFrame:
     """Profit per calendar month of one fiscal (June-May) or calendar year, in period order."""
     m = model(spark, data_dir)
-    d = D.date_from_key("date_key")
-    if fiscal:
-        start, end = f"{year - 1}-06-01", f"{year}-05-31"
-    else:
-        start, end = f"{year}-01-01", f"{year}-12-31"
-    out = m.query(["date_month"], ["total_profit_usd"], where=d.between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    start, end = (date(year - 1, 6, 1), date(year, 5, 31)) if fiscal else (date(year, 1, 1), date(year, 12, 31))
+    out = m.query(["date_month"], ["total_profit_usd"], where=days_between(start, end))
     first_month = 6 if fiscal else 1
     return out.select(
         F.lit(year).cast("int").alias("fiscal_year"),
@@ -215,14 +218,14 @@ GROUP BY 2 ORDER BY (month + 6) % 12
 def store_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's gross revenue, share of the chain total and gap to the other stores' mean.
 
-    The chain total and store count are one aggregated row read as two scalars, so no
-    window has to span all stores and no row is funnelled through one task.
+    The chain total and store count are scalar subqueries, so no window has to span all stores
+    and no job runs before the result is asked for.
     """
     per = model(spark, data_dir).query(["store_key"], ["total_gross_revenue_usd"])
-    total, n = per.agg(F.sum("total_gross_revenue_usd"), F.count(F.lit(1))).first()
+    all_ = per.agg(F.sum("total_gross_revenue_usd")).scalar()
+    n = per.agg(F.count(F.lit(1))).scalar()
     g = F.col("total_gross_revenue_usd")
-    all_ = F.lit(total).cast("double")
-    others_mean = (all_ - g) / F.lit(n - 1) if n > 1 else F.lit(None).cast("double")
+    others_mean = F.try_divide(all_ - g, n - 1)
     return per.select(
         "store_key",
         g.alias("total_gross_revenue_usd"),
@@ -245,7 +248,7 @@ def top_store(spark: SparkSession, data_dir: str, fiscal_year: int = 2025, k: in
     m = model(spark, data_dir)
     per = m.query(
         ["store_key"], ["total_gross_revenue_usd"],
-        where=D.fiscal_year(D.date_from_key("date_key")) == fiscal_year,
+        where=days_between(date(fiscal_year - 1, 6, 1), date(fiscal_year, 5, 31)),
     )
     top = per.orderBy(F.col("total_gross_revenue_usd").desc_nulls_last(), "store_key").limit(k)
     return top.select(

@@ -122,7 +122,7 @@ def ramp_factor(spark: SparkSession, data_dir: str, ramp_months: int = 6) -> Dat
     """Launch ramp from each store's earliest valid opening date."""
     t = Tables(spark, data_dir)
     opening = series.store_profile(t.dim_store).select("store_key", "opening")
-    s = series.daily_series(t.fact_sales_raw).join(F.broadcast(opening), "store_key", "left")
+    s = series.daily_series(t.fact_sales_raw).join(opening, "store_key", "left")
     return s.withColumn("launch_ramp_factor", X.ramp_factor("date", "opening", ramp_months)).drop("opening")
 
 

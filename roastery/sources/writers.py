@@ -41,10 +41,11 @@ def clustered_write(df: DataFrame, path: str, keys: Sequence[str], partitions: i
     """Store rows with nearby keys together so scans can skip files by min/max statistics.
 
     Range partitioning samples the keys to cut balanced ranges; a hot key value is split
-    across ranges by the sort on the remaining keys. Returns the stored rows.
+    across ranges by the sort on the remaining keys. The session's shuffle settings give the
+    number of ranges unless ``partitions`` does. Returns the stored rows.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    out = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    out = ranged.sortWithinPartitions(*keys)
     return materialize(out, path)
 
 
@@ -52,12 +53,12 @@ def partitioned_write(df: DataFrame, path: str, keys: Sequence[str], mode: str =
     """Write one folder per key value and return the dataset read back (keys restored
     from the folder names under the declared types).
 
-    Rows are not shuffled onto one task per key: each task writes its own file into each
-    key folder it holds, and ``maxRecordsPerFile`` caps file size, so a key holding a third
-    of all rows is still written by every task in parallel.
+    Rows are rebalanced by key: a small key's rows meet in one task and make one file, and a key
+    too large for a task is split over several, so neither tiny files nor a hot task result.
     """
     (
-        df.write.mode(mode)
+        df.hint("rebalance", *keys)
+        .write.mode(mode)
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy(*keys)
         .parquet(path)

@@ -6,7 +6,8 @@ Two chained streams with separate checkpoints:
    (a file rewritten in place is not read again); bytes become text in the JVM; rows
    whose path is already stored are skipped, so a replayed batch adds nothing.
 2. structured: a file stream over the raw table; named fields are extracted from the
-   text and appended, again skipping files already stored.
+   text and appended, again skipping paths already stored (two folders may hold the same
+   file name).
 
 A restart handles only files not seen before, and no file is parsed twice.
 """
@@ -86,8 +87,8 @@ def extract_structured(spark: SparkSession, tables: ReportTables) -> None:
     raw = folder_stream(spark, tables.raw, RAW_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = docs.extract_fields(batch.dropDuplicates(["source_file"]))
-        append_new_keys(rows, tables.structured, ["source_file"])
+        rows = docs.extract_fields(batch.dropDuplicates(["path"]), keep=["path"])
+        append_new_keys(rows, tables.structured, ["path"])
 
     run_batches(raw, handle, tables.structured_checkpoint)
 
@@ -116,5 +117,5 @@ def full_refresh(spark: SparkSession, files: DataFrame, tables: ReportTables, su
     raw = docs.raw_reports(current, F.current_timestamp())
     raw.write.mode("overwrite").parquet(tables.raw)
     stored = read_raw(spark, tables)
-    docs.extract_fields(stored).write.mode("overwrite").parquet(tables.structured)
+    docs.extract_fields(stored, keep=["path"]).write.mode("overwrite").parquet(tables.structured)
     return read_structured(spark, tables)
