@@ -163,24 +163,21 @@ def fit_from(labelled: DataFrame, text_col: str = "text", label_col: str = "labe
     """Fit on a bounded sample (``SAMPLE_TEXTS`` of each class) of rows labelled 0 or 1.
 
     Rows with another or no label are left out. The sample is drawn by hash of the text, so it does
-    not depend on order. Without rows of both classes every text scores the share of toxic rows.
+    not depend on order; a text that occurs often is drawn once. Without rows of both classes every text scores the share of toxic rows.
     """
     rows = labelled.where(F.col(label_col).isin(0, 1)).select(
         F.coalesce(text_col, F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label")
     )
     totals = {label: n for label, n in rows.groupBy("label").count().collect()}
     share = totals.get(1, 0) / max(1, sum(totals.values()))
-    sample = {
-        label: [
-            r.text.encode()
-            for r in rows.where(F.col("label") == label)
-            .select(F.xxhash64("text").alias("h"), F.substring("text", 1, SAMPLE_CHARS).alias("text"))
-            .orderBy("h", "text")
-            .limit(SAMPLE_TEXTS)
-            .collect()
-        ]
-        for label in (1, 0)
-    }
+    rows = rows.withColumn("h", F.xxhash64("text"))
+    sample = {}
+    for label in (1, 0):
+        own = rows.where(F.col("label") == label)
+        # The hashes alone say which texts are drawn, so each task sends numbers, not texts.
+        last = own.select("h").distinct().orderBy("h").limit(SAMPLE_TEXTS).agg(F.max("h")).first()[0]
+        drawn = own.where(F.col("h") <= F.lit(last)).select("h", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+        sample[label] = [r.text.encode() for r in drawn.dropDuplicates(["h"]).orderBy("h").collect()]
     return fit(sample[1], sample[0], share)
 
 
