@@ -20,7 +20,8 @@ from roastery.llm.common import utf8_texts
 
 SPACE = "▁"
 UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-REMEMBERED_UNITS = 200_000
+#: Lattices of words that a Python worker remembers, at some 4 KB each.
+REMEMBERED_UNITS = 60_000
 
 #: From one place in a unit: cumulative shares of the choices, and for each its end, piece ids, log share.
 Choices = tuple[list[float], list[int], list[tuple[int, ...]], list[float]]
@@ -43,7 +44,7 @@ class PieceLattice:
             total = math.log(sum(1 / (n + 1) for n in range(len(ids))))
             ranked = sorted(ids, key=lambda i: (-scores[i], i))
             scores = {i: -math.log(n + 1) - total for n, i in enumerate(ranked)}
-        self.pieces = {self.model.id_to_piece(i): (i, score) for i, score in scores.items()}
+        self.pieces = {self.model.id_to_piece(i): ((i,), score) for i, score in scores.items()}
         self.longest = max(map(len, self.pieces))
         self.spelled = min(scores.values()) - 1
         self.bytes = {}
@@ -74,7 +75,7 @@ class PieceLattice:
                 piece = pieces.get(text[at:end])
                 if piece:
                     ends.append(end)
-                    ids.append((piece[0],))
+                    ids.append(piece[0])
                     logs.append(piece[1] + after[end])
             if not ends or ends[0] != at + 1:
                 ends.append(at + 1)
