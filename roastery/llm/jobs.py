@@ -76,7 +76,7 @@ def held_out(doc_id: Column) -> Column:
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """Fit on the labelled documents that are not held out."""
     known = labels.where(~held_out(F.col("doc_id"))).select("doc_id", F.col("toxic").alias("label"))
-    return toxicity.fit_from(docs.select("doc_id", "text").join(known, "doc_id"))
+    return toxicity.fit_from(docs, known)
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roastery.llm.common import utf8_texts
+from roastery.llm.common import stored, utf8_texts
 
 #: Labelled texts of each class that the model is fitted on, and characters read of each.
 SAMPLE_TEXTS = 2000
@@ -159,26 +159,31 @@ def _ordinary_content(texts: list[bytes], size: int) -> bytes:
     return trained[-size:].rjust(size) + 2 * PADDING
 
 
-def fit_from(labelled: DataFrame, text_col: str = "text", label_col: str = "label") -> ToxicityModel:
-    """Fit on a bounded sample (``SAMPLE_TEXTS`` of each class) of rows labelled 0 or 1.
+def fit_from(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "label") -> ToxicityModel:
+    """Fit on a bounded sample (``SAMPLE_TEXTS`` of each class) of the documents labelled 0 or 1.
 
-    Rows with another or no label are left out. The sample is drawn by hash of the text, so it does
-    not depend on order; a text that occurs often is drawn once. Without rows of both classes every text scores the share of toxic rows.
+    Documents with another or no label, or no id, are left out. The sample is drawn by hash of the
+    text, so it does not depend on order; a text that occurs often is drawn once. Without documents
+    of both classes every text scores the share of toxic ones.
+
+    Only ids and hashes are joined with the labels. Texts leave their tasks once they are drawn.
     """
-    rows = labelled.where(F.col(label_col).isin(0, 1)).select(
-        F.coalesce(text_col, F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label")
+    text = F.coalesce(text_col, F.lit(""))
+    known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("h")).join(known, "id")
+    distinct = stored(rows.groupBy("label", "h").agg(F.count("*").alias("n"), F.min("id").alias("id")), "toxicity_sample")
+    totals = {r.label: r.n for r in distinct.groupBy("label").agg(F.sum("n").alias("n")).collect()}
+    drawn = {label: distinct.where(F.col("label") == label).orderBy("h").limit(SAMPLE_TEXTS).collect() for label in (0, 1)}
+    chosen = [r for found in drawn.values() for r in found]
+    texts = (
+        docs.where(F.col(id_col).isin([r.id for r in chosen]))
+        .select(F.xxhash64(text).alias("h"), F.substring(text, 1, SAMPLE_CHARS).alias("text"))
+        .where(F.col("h").isin([r.h for r in chosen]))
+        .dropDuplicates(["h"])
     )
-    totals = {label: n for label, n in rows.groupBy("label").count().collect()}
-    share = totals.get(1, 0) / max(1, sum(totals.values()))
-    rows = rows.withColumn("h", F.xxhash64("text"))
-    sample = {}
-    for label in (1, 0):
-        own = rows.where(F.col("label") == label)
-        # The hashes alone say which texts are drawn, so each task sends numbers, not texts.
-        last = own.select("h").distinct().orderBy("h").limit(SAMPLE_TEXTS).agg(F.max("h")).first()[0]
-        drawn = own.where(F.col("h") <= F.lit(last)).select("h", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
-        sample[label] = [r.text.encode() for r in drawn.dropDuplicates(["h"]).orderBy("h").collect()]
-    return fit(sample[1], sample[0], share)
+    by_hash = {r.h: r.text.encode() for r in texts.collect()}
+    toxic, ordinary = ([by_hash[r.h] for r in sorted(drawn[label], key=lambda r: r.h)] for label in (1, 0))
+    return fit(toxic, ordinary, totals.get(1, 0) / max(1, sum(totals.values())))
 
 
 def score(

@@ -110,7 +110,9 @@ def test_toxicity_finds_held_out_insults(spark):
     plain = ["".join(draw.choices("abdeilnorst", k=draw.randint(3, 9))) for _ in range(900)]
     insults = ["zquarg", "vlumpfo", "kexxit"]
     texts = [(" ".join(draw.choices(plain, k=80) + draw.choices(insults, k=3) * (n % 5 == 0)), int(n % 5 == 0)) for n in range(900)]
-    model = toxicity.fit_from(spark.createDataFrame([*texts[:600], (None, 0), ("x", None)], "text string, label int"))
+    known = [(i, *row) for i, row in enumerate([*texts[:600], (None, 0), ("x", None)])]
+    labelled = spark.createDataFrame(known, "doc_id long, text string, label int")
+    model = toxicity.fit_from(labelled.drop("label"), labelled.drop("text"))
     rows = [(n, t) for n, (t, _) in enumerate(texts[600:])] + [(900, None), (901, "")]
     got = {r.id: r.score for r in toxicity.score(docs(spark, rows), model).collect()}
     right = sum((got[n] >= 0.3) == bool(y) for n, (_, y) in enumerate(texts[600:]))
@@ -131,5 +133,5 @@ def test_empty_tables(spark):
     assert substrings.remove_repeats(none).count() == 0
     assert shards.byte_shards(none, 16).count() == 0
     assert licences.licence_notices(none).count() == 0
-    model = toxicity.fit_from(spark.createDataFrame([], "text string, label int"))
+    model = toxicity.fit_from(none, spark.createDataFrame([], "doc_id long, label int"))
     assert toxicity.score(none, model).count() == 0
