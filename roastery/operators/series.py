@@ -114,9 +114,20 @@ DEFAULT_PARAMS = {
     "ramp_months": 6,
     "noise_stddev": 0.05,
     "noise_seed": 1,
+    "weekday_weights": X.WEEKDAY_WEIGHTS,
+    "season_weights": X.SEASON_WEIGHTS,
 }
 
 
+def _param(value) -> Column:
+    """A default as a column: text is a date, weights are an array (Monday first) or a map by season."""
+    if isinstance(value, dict):
+        return F.create_map(*[F.lit(x) for pair in value.items() for x in pair])
+    if isinstance(value, tuple):
+        return F.array(*map(F.lit, value))
+    return F.lit(value).cast("date") if isinstance(value, str) else F.lit(value)
+
+
 def adjust_series(
     series: DataFrame,
     store: DataFrame,
@@ -141,11 +152,8 @@ def adjust_series(
     if params is not None:
         prof = prof.join(params, "store_key", "left")
     for name, value in DEFAULT_PARAMS.items():
-        lit = F.lit(value).cast("date") if name.endswith(("_start", "start")) and isinstance(value, str) else F.lit(value)
-        if name in prof.columns:
-            prof = prof.withColumn(name, F.coalesce(F.col(name), lit))
-        else:
-            prof = prof.withColumn(name, lit)
+        given = [F.col(name)] if name in prof.columns else []
+        prof = prof.withColumn(name, F.coalesce(*given, _param(value)))
     rows = join_dimension(series, prof, "store_key").where(admitted(F.col("ranges"), d))
     rows = with_holiday_flag(rows, holidays)
     months_growth = D.months_between_months(F.col("growth_start"), d)
@@ -156,12 +164,12 @@ def adjust_series(
     ) * (F.lit(1.0) - F.exp(-F.col("shock_rate") * r))
     m_open = D.months_between_months(F.col("opening"), d)
     noise = X.clamp(
-        F.lit(1.0) + F.col("noise_stddev") * X.keyed_normal(DEFAULT_PARAMS["noise_seed"], "store_key", "date"), 0.1, 2.0
+        F.lit(1.0) + F.col("noise_stddev") * X.keyed_normal(F.col("noise_seed"), "store_key", "date"), 0.1, 2.0
     )
     factors = {
         "holiday_factor": X.holiday_factor("is_holiday"),
-        "day_of_week_factor": X.weekday_factor(d),
-        "seasonality_factor": X.season_factor(d),
+        "day_of_week_factor": F.try_element_at("weekday_weights", D.iso_weekday(d)),
+        "seasonality_factor": F.try_element_at("season_weights", D.season(d)),
         "growth_factor": F.when(months_growth.isNull() | (months_growth < 0), F.lit(1.0)).otherwise(
             F.pow(F.lit(1.0) + F.col("monthly_growth_pct") / 100.0, months_growth)
         ),

@@ -1,10 +1,10 @@
 """Ingestion and write-back jobs: silver streams, gold builds, exports, service orders and
 streaming aggregates.
 
-Each job writes under a fresh folder of its run below the shared checkpoint folder
-(``spark.checkpoint.dir``) and returns what it stored, read back from the files.
-Incremental jobs run their streams twice: the second run finds no new files and must
-change nothing.
+Each job returns what it stored, read back from the files. Incremental jobs take a ``target``
+folder for their tables and progress: a later call with the same target reads only files that
+landed since. Without one, a job starts in a fresh folder below the shared checkpoint folder
+(``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -24,24 +24,21 @@ from roastery.streaming import events, sales
 from roastery.streaming.files import append_new_keys
 
 
-def silver_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_sales_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append newly landed sales lines to the silver sales table (declared schema)."""
-    tables = sales.SalesTables(new_run_dir(spark, "silver_sales_ingest"))
-    sales.ingest_silver(spark, data_dir, tables, "fact_sales_raw")
+    tables = sales.SalesTables(target or new_run_dir(spark, "silver_sales_ingest"))
     return sales.ingest_silver(spark, data_dir, tables, "fact_sales_raw")
 
 
-def silver_store_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_store_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append newly landed store files to the silver store table; text kept exactly."""
-    tables = sales.SalesTables(new_run_dir(spark, "silver_store_ingest"))
-    sales.ingest_silver(spark, data_dir, tables, "dim_store")
+    tables = sales.SalesTables(target or new_run_dir(spark, "silver_store_ingest"))
     return sales.ingest_silver(spark, data_dir, tables, "dim_store")
 
 
-def silver_product_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_product_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append newly landed product files to the silver product table."""
-    tables = sales.SalesTables(new_run_dir(spark, "silver_product_ingest"))
-    sales.ingest_silver(spark, data_dir, tables, "dim_product")
+    tables = sales.SalesTables(target or new_run_dir(spark, "silver_product_ingest"))
     return sales.ingest_silver(spark, data_dir, tables, "dim_product")
 
 
@@ -62,26 +59,21 @@ def gold_store_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return writers.materialize(star.gold_store_dimension(t.dim_store), f"{run}/gold/dim_store")
 
 
-def sales_medallion_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw files -> silver -> gold, incrementally; the rerun changes nothing. Row counts
-    of every table written are stored beside the tables."""
-    tables = sales.SalesTables(new_run_dir(spark, "sales_medallion_refresh"))
-    for run in ("first", "rerun"):
-        gold, _ = sales.refresh(spark, data_dir, tables, run)
+def sales_medallion_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Raw files -> silver -> gold, incrementally. Row counts of every table written are
+    stored beside the tables."""
+    tables = sales.SalesTables(target or new_run_dir(spark, "sales_medallion_refresh"))
+    gold, _ = sales.refresh(spark, data_dir, tables)
     return gold
 
 
 def sales_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the silver sales table from every file landed now, with new stream progress.
 
-    The earlier table and checkpoint are left where they are; the rebuild goes to a new
+    Earlier tables and checkpoints are left where they are; the rebuild always goes to a new
     location, and later incremental runs continue from its checkpoint.
     """
-    root = new_run_dir(spark, "sales_full_refresh")
-    earlier = sales.SalesTables(f"{root}/v1")
-    sales.ingest_silver(spark, data_dir, earlier, "fact_sales_raw")
-    rebuilt = sales.SalesTables(f"{root}/v2")
-    sales.ingest_silver(spark, data_dir, rebuilt, "fact_sales_raw")
+    rebuilt = sales.SalesTables(new_run_dir(spark, "sales_full_refresh"))
     return sales.ingest_silver(spark, data_dir, rebuilt, "fact_sales_raw")
 
 
@@ -101,42 +93,37 @@ def file_export(spark: SparkSession, data_dir: str, fmt: str = "csv") -> DataFra
     return writers.file_export(store, path, fmt)
 
 
-def service_order_writeback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append one pending order per distinct request; a second run adds nothing."""
+def service_order_writeback(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Append one pending order per distinct request that has none yet."""
     requests = Tables(spark, data_dir).order_requests
-    table = f"{new_run_dir(spark, 'service_order_writeback')}/service_orders"
-    for _ in range(2):
-        append_new_keys(O.orders_from_requests(requests), table, ["request_id"])
+    table = f"{target or new_run_dir(spark, 'service_order_writeback')}/service_orders"
+    append_new_keys(O.orders_from_requests(requests), table, ["request_id"])
     return spark.read.schema(SERVICE_ORDERS).parquet(table)
 
 
-def service_order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def service_order_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Service orders from the request stream, exactly once per request across restarts."""
-    root = new_run_dir(spark, "service_order_stream")
-    events.stream_orders(spark, data_dir, root)
+    root = target or new_run_dir(spark, "service_order_stream")
     return events.stream_orders(spark, data_dir, root)
 
 
-def store_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_daily_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Streaming daily sales per store, kept current across restarts."""
     t = Tables(spark, data_dir)
-    root = new_run_dir(spark, "store_daily_stream")
-    sales.stream_daily(spark, data_dir, t.dim_product, t.dim_store, root)
+    root = target or new_run_dir(spark, "store_daily_stream")
     return sales.stream_daily(spark, data_dir, t.dim_product, t.dim_store, root)
 
 
-def usage_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def usage_hourly_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Streaming hourly usage per endpoint; replayed log rows count once."""
-    root = new_run_dir(spark, "usage_hourly_stream")
-    events.stream_usage_hourly(spark, data_dir, root)
+    root = target or new_run_dir(spark, "usage_hourly_stream")
     return events.stream_usage_hourly(spark, data_dir, root)
 
 
-def fault_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def fault_alert_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Streaming repeat-fault alerts, late events included; a restart raises nothing twice."""
     machines = Tables(spark, data_dir).machines
-    root = new_run_dir(spark, "fault_alert_stream")
-    events.stream_fault_alerts(spark, data_dir, machines, root)
+    root = target or new_run_dir(spark, "fault_alert_stream")
     return events.stream_fault_alerts(spark, data_dir, machines, root)
 
 

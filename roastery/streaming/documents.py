@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from roastery.operators import documents as docs
 from roastery.sources.schemas import columns
-from roastery.streaming.files import append_new_keys, folder_stream, run_batches
+from roastery.streaming.files import BatchKey, append_new_keys, folder_stream, run_batches
 
 RAW_SCHEMA = columns(
     "source_file STRING, raw_text STRING, ingested_at TIMESTAMP, parse_error STRING, "
@@ -76,7 +76,7 @@ def raw_batch(batch: DataFrame, suffix: str = ".pdf") -> DataFrame:
 def ingest_raw(listing: DataFrame, tables: ReportTables, suffix: str = ".pdf") -> None:
     """Stream new report files into the raw report table (one row per path, first version)."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, key: BatchKey) -> None:
         append_new_keys(raw_batch(batch, suffix), tables.raw, ["path"])
 
     run_batches(listing, handle, tables.raw_checkpoint)
@@ -86,7 +86,7 @@ def extract_structured(spark: SparkSession, tables: ReportTables) -> None:
     """Stream new raw report rows into the structured report table."""
     raw = folder_stream(spark, tables.raw, RAW_SCHEMA)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, key: BatchKey) -> None:
         rows = docs.extract_fields(batch.dropDuplicates(["path"]), keep=["path"])
         append_new_keys(rows, tables.structured, ["path"])
 

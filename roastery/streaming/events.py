@@ -1,9 +1,9 @@
 """Event streams: service orders from requests, hourly usage, and repeat-fault alerts.
 
 Each is a ``foreachBatch`` job over a file stream whose output lives in a
-:class:`~roastery.streaming.batches.BatchTable`: a batch dedupes against what earlier
+:class:`~roastery.streaming.batches.BatchTable`: a batch dedupes against what other
 batches stored, so replayed requests, replayed log rows and replayed micro-batches add
-nothing, and the stream's checkpoint makes a restart continue with unseen files only.
+nothing, even when a stream's checkpoint is lost and it reads every file again.
 """
 
 from __future__ import annotations
@@ -15,20 +15,22 @@ from roastery.operators import maintenance as M
 from roastery.operators.orders import new_orders
 from roastery.sources.schemas import SERVICE_ORDERS, columns
 from roastery.streaming.batches import BatchTable
-from roastery.streaming.files import landed_stream, run_batches
+from roastery.streaming.files import BatchKey, landed_stream, run_batches
 
 USAGE_SEEN_SCHEMA = columns(
     "request_id STRING, hour TIMESTAMP, endpoint_name STRING, input_token_count BIGINT, "
     "output_token_count BIGINT, latency_ms BIGINT, day DATE, month DATE"
 )
 
+USAGE_HOURLY_SCHEMA = columns(
+    "hour TIMESTAMP, endpoint_name STRING, requests BIGINT, input_tokens BIGINT, output_tokens BIGINT, max_latency_ms BIGINT"
+)
+
 FAULT_SEEN_SCHEMA = columns(
     "event_id STRING, machine_id STRING, fault_code STRING, event_ts TIMESTAMP, day DATE, month DATE"
 )
 
-ALERT_SCHEMA = columns(
-    "event_id STRING, machine_id STRING, fault_code STRING, event_ts TIMESTAMP, window_count BIGINT"
-)
+ALERT_SCHEMA = columns("event_id STRING, machine_id STRING, fault_code STRING, event_ts TIMESTAMP")
 
 
 def stream_orders(spark: SparkSession, data_dir: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -37,41 +39,60 @@ def stream_orders(spark: SparkSession, data_dir: str, root: str, max_files_per_t
     orders.ensure(spark)
     requests = landed_stream(spark, data_dir, "order_requests", max_files_per_trigger=max_files_per_trigger)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        orders.write(new_orders(batch, orders.before(spark, batch_id)), batch_id)
+    def handle(batch: DataFrame, key: BatchKey) -> None:
+        orders.write(new_orders(batch, orders.others(spark, key)), key)
 
     run_batches(requests, handle, f"{root}/_checkpoints/service_orders")
-    return orders.read(spark).drop("batch_id")
+    return orders.read(spark)
+
+
+def _with_day(rows: DataFrame, time: str) -> DataFrame:
+    return rows.withColumn("day", F.to_date(time)).withColumn("month", F.trunc("day", "month"))
+
+
+def _between_days(stored: DataFrame, first, last) -> DataFrame:
+    """Stored rows of the days from ``first`` to ``last``, read from their month folders alone,
+    and those without a day."""
+    lo, hi = F.lit(first).cast("date"), F.lit(last).cast("date")
+    inside = F.col("month").between(F.trunc(lo, "month"), hi) & F.col("day").between(lo, hi)
+    return stored.where(inside | F.col("month").isNull())
 
 
 def stream_usage_hourly(spark: SparkSession, data_dir: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly usage per endpoint from the usage log; each request_id counts once.
 
-    A batch stores only requests no earlier batch stored; the hourly table is the sum of
-    stored requests per (hour, endpoint), so replayed rows never count twice.
+    A batch stores the requests that no other batch stored, then appends the new totals of the
+    hours it touched. An hour's count only grows, so its row with most requests is current.
     """
     seen = BatchTable(f"{root}/usage_requests", USAGE_SEEN_SCHEMA, ("month",))
+    hourly = BatchTable(f"{root}/usage_hourly", USAGE_HOURLY_SCHEMA)
     seen.ensure(spark)
+    hourly.ensure(spark)
     log = landed_stream(spark, data_dir, "endpoint_usage", max_files_per_trigger=max_files_per_trigger)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, key: BatchKey) -> None:
         # Copies of a request are identical rows, so they share its day: only stored days
-        # that this batch touches need checking, and the month folders prune the rest.
-        rows = batch.dropDuplicates(["request_id"]).withColumns(
-            {"hour": F.date_trunc("hour", "request_time"), "day": F.to_date("request_time")}
-        ).withColumn("month", F.trunc("day", "month"))
-        lo, hi = rows.agg(F.min("day"), F.max("day")).first()
-        earlier = seen.before(spark, batch_id).where(
-            F.col("month").between(F.trunc(F.lit(lo), "month"), F.lit(hi)) & F.col("day").between(F.lit(lo), F.lit(hi))
+        # that this batch touches need checking.
+        rows = _with_day(batch.dropDuplicates(["request_id"]), "request_time").withColumn(
+            "hour", F.date_trunc("hour", "request_time")
+        )
+        days = batch.agg(F.to_date(F.min("request_time")), F.to_date(F.max("request_time"))).first()
+        earlier = _between_days(seen.others(spark, key), *days)
+        seen.write(rows.join(earlier.select("request_id"), "request_id", "left_anti"), key)
+        touched = rows.select("hour", "endpoint_name").distinct().withColumnsRenamed({"hour": "h", "endpoint_name": "e"})
+        totals = _between_days(seen.read(spark), *days).groupBy("hour", "endpoint_name").agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.coalesce(F.sum("input_token_count"), F.lit(0)).alias("input_tokens"),
+            F.coalesce(F.sum("output_token_count"), F.lit(0)).alias("output_tokens"),
+            F.max("latency_ms").alias("max_latency_ms"),
         )
-        seen.write(rows.join(earlier.select("request_id"), "request_id", "left_anti"), batch_id)
+        same = F.col("hour").eqNullSafe(F.col("h")) & F.col("endpoint_name").eqNullSafe(F.col("e"))
+        hourly.write(totals.join(touched, same, "left_semi"), key)
 
     run_batches(log, handle, f"{root}/_checkpoints/usage_hourly")
-    return seen.read(spark).groupBy("hour", "endpoint_name").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.coalesce(F.sum("input_token_count"), F.lit(0)).cast("bigint").alias("input_tokens"),
-        F.coalesce(F.sum("output_token_count"), F.lit(0)).cast("bigint").alias("output_tokens"),
-        F.max("latency_ms").alias("max_latency_ms"),
+    sums = F.struct("requests", "input_tokens", "output_tokens", "max_latency_ms")
+    return hourly.read(spark).groupBy("hour", "endpoint_name").agg(F.max_by(sums, "requests").alias("s")).select(
+        "hour", "endpoint_name", "s.*"
     )
 
 
@@ -87,9 +108,10 @@ def stream_fault_alerts(
     """Raise an alert per fault whose machine and code reach ``n`` faults within ``days``
     days, late events included; each alert is appended once.
 
-    A batch stores its new registered faults (in month folders), then recomputes window
-    counts only for the (machine, code) keys it touched, reading only the months its
-    faults can affect, and appends the alerts no earlier batch raised.
+    A batch stores its new registered faults (in month folders), then looks for repeats only
+    among the (machine, code) keys it touched, reading only the months its faults can affect,
+    and appends the alerts that no other batch raised. A late fault may still raise the count of
+    an earlier alert, so counts are taken from the stored faults when the alerts are read.
     """
     events = BatchTable(f"{root}/fault_events", FAULT_SEEN_SCHEMA, ("month",))
     alerts = BatchTable(f"{root}/fault_alerts", ALERT_SCHEMA)
@@ -98,49 +120,25 @@ def stream_fault_alerts(
     ids = M.distinct_machines(machines).select("machine_id")
     log = landed_stream(spark, data_dir, "fault_events", max_files_per_trigger=max_files_per_trigger)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = (
-            M.normalized_faults(batch)
-            .join(ids, "machine_id", "left_semi")
-            .join(events.before(spark, batch_id).select("event_id"), "event_id", "left_anti")
-            .withColumn("day", F.to_date("event_ts"))
-            .withColumn("month", F.trunc("day", "month"))
-        )
-        events.write(fresh, batch_id)
-        stored_new = events.read(spark).where(F.col("batch_id") == batch_id)
-        touched = stored_new.select("machine_id", "fault_code", "day").distinct()
-        span = touched.groupBy("machine_id", "fault_code").agg(
-            F.min("day").alias("lo"), F.date_add(F.max("day"), days - 1).alias("hi")
+    def handle(batch: DataFrame, key: BatchKey) -> None:
+        faults = _with_day(M.normalized_faults(batch).join(ids, "machine_id", "left_semi"), "event_ts")
+        span = faults.groupBy("machine_id", "fault_code").agg(
+            F.min("day").alias("first"), F.date_add(F.max("day"), days - 1).alias("last")
         )
-        first_day, last_day = span.agg(F.min("lo"), F.max("hi")).first()
-        if first_day is None:
-            alerts.write(spark.createDataFrame([], ALERT_SCHEMA), batch_id)
-            return
+        first, last = span.agg(F.date_sub(F.min("first"), days - 1), F.max("last")).first()
+        earlier = _between_days(events.others(spark, key), first, last)
+        events.write(faults.join(earlier.select("event_id"), "event_id", "left_anti"), key)
         history = (
-            events.read(spark)
-            .where(F.col("batch_id") <= batch_id)
-            .where(F.col("month").between(F.trunc(F.date_sub(F.lit(first_day), days - 1), "month"), F.lit(last_day)))
-            .where(F.col("day").between(F.date_sub(F.lit(first_day), days - 1), F.lit(last_day)))
+            _between_days(events.read(spark), first, last)
             .join(span, ["machine_id", "fault_code"])
-            .where(F.col("day").between(F.date_sub("lo", days - 1), F.col("hi")))
-            .select("event_id", "machine_id", "fault_code", "event_ts", "day")
+            .where(F.col("day").between(F.date_sub("first", days - 1), F.col("last")))
+            .drop("first", "last")
         )
-        raised = M.flag_repeats(history, n, days).join(
-            span, ["machine_id", "fault_code"]
-        ).where(F.to_date("event_ts").between(F.col("lo"), F.col("hi"))).select(
-            "event_id", "machine_id", "fault_code", "event_ts", "window_count"
+        # Days before the batch's own lack part of their window here; other batches raised them.
+        raised = M.flag_repeats(history, n, days).join(span, ["machine_id", "fault_code"]).where(
+            F.to_date("event_ts").between(F.col("first"), F.col("last"))
         )
-        known = alerts.before(spark, batch_id).select("event_id", "window_count")
-        alerts.write(raised.join(known, ["event_id", "window_count"], "left_anti"), batch_id)
+        alerts.write(raised.join(alerts.others(spark, key).select("event_id"), "event_id", "left_anti"), key)
 
     run_batches(log, handle, f"{root}/_checkpoints/fault_alerts")
-    return current_alerts(spark, alerts)
-
-
-def current_alerts(spark: SparkSession, alerts: BatchTable) -> DataFrame:
-    """One row per alerted fault. A late fault inside an earlier alert's window raises its
-    count; the count is then appended again and the greatest one is current."""
-    return alerts.read(spark).groupBy("event_id").agg(
-        F.max_by(F.struct("machine_id", "fault_code", "event_ts"), F.col("window_count")).alias("a"),
-        F.max("window_count").alias("window_count"),
-    ).select("event_id", "a.machine_id", "a.fault_code", "a.event_ts", "window_count")
+    return M.flag_repeats(events.read(spark), n, days).join(alerts.read(spark).select("event_id"), "event_id", "left_semi")

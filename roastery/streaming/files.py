@@ -13,6 +13,8 @@ seen, adds nothing:
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +25,13 @@ from roastery.sources.schemas import BY_NAME
 from roastery.sources.writers import NULL_TEXT
 
 
+class BatchKey(NamedTuple):
+    """A micro-batch: the id of its stream, which lives as long as the checkpoint, and its number."""
+
+    stream: str
+    number: int
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -95,14 +104,16 @@ def to_file_table(stream: DataFrame, table_dir: str, checkpoint: str, partition_
     return q
 
 
-def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
-    """Run ``handler(batch, batch_id)`` on every micro-batch available now, then stop."""
+def run_batches(stream: DataFrame, handler: Callable[[DataFrame, BatchKey], None], checkpoint: str) -> StreamingQuery:
+    """Run ``handler(batch, key)`` on every micro-batch available now, then stop."""
+    stream_id: Future[str] = Future()
     q = (
-        stream.writeStream.foreachBatch(handler)
+        stream.writeStream.foreachBatch(lambda batch, number: handler(batch, BatchKey(stream_id.result(), number)))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
+    stream_id.set_result(q.id)
     q.awaitTermination()
     return q
 

@@ -20,7 +20,7 @@ from roastery.operators import star
 from roastery.sources import writers
 from roastery.sources.schemas import DIM_PRODUCT, DIM_STORE, FACT_SALES_RAW, columns
 from roastery.streaming.batches import BatchTable
-from roastery.streaming.files import folder_stream, landed_stream, run_batches, to_file_table
+from roastery.streaming.files import BatchKey, folder_stream, landed_stream, run_batches, to_file_table
 
 SILVER = {"fact_sales_raw": FACT_SALES_RAW, "dim_store": DIM_STORE, "dim_product": DIM_PRODUCT}
 SILVER_NAMES = {"fact_sales_raw": "silver_sales", "dim_store": "silver_store", "dim_product": "silver_product"}
@@ -124,15 +124,12 @@ def stream_daily(
     partials.ensure(spark)
     lines = landed_stream(spark, data_dir, "fact_sales_raw", max_files_per_trigger=max_files_per_trigger)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        partials.write(daily_partials(batch, product, store), batch_id)
+    def handle(batch: DataFrame, key: BatchKey) -> None:
+        partials.write(daily_partials(batch, product, store), key)
 
-    run_batches(lines, handle, f"{root}/_checkpoints/store_daily")
-    return current_daily(spark, partials)
-
-
-def current_daily(spark: SparkSession, partials: BatchTable) -> DataFrame:
-    return partials.read(spark).groupBy("store_key", "date").agg(
+    # A stream that lost its checkpoint has read every line again, so only its own sums count.
+    stream = run_batches(lines, handle, f"{root}/_checkpoints/store_daily")
+    return partials.read(spark, F.col("stream_id") == stream.id).groupBy("store_key", "date").agg(
         F.sum("line_count").cast("bigint").alias("line_count"),
         F.sum("quantity").cast("bigint").alias("quantity"),
         F.sum("gross_revenue_usd").alias("gross_revenue_usd"),

@@ -207,3 +207,25 @@ def test_forecast_backtest_covers_held_out_days(spark, small_dir):
     out = plans_series.volume_forecast_accuracy(spark, small_dir).collect()
     assert out
     assert all(1 <= r.days <= 28 and r.mean_abs_error >= 0 for r in out)
+
+
+def test_adjust_series_takes_each_stores_own_parameters(spark):
+    import datetime as dt
+
+    from roastery.operators import series
+
+    monday = dt.date(2015, 6, 1)
+    days = spark.createDataFrame([(k, monday, 1000) for k in (1, 2, 3)], "store_key long, date date, quantity long")
+    store = spark.createDataFrame([(k, "2010-01-01", None) for k in (1, 2, 3)], "store_key long, open_date string, close_date string")
+    holidays = spark.createDataFrame([], "holiday_date date, holiday_name string")
+    params = spark.createDataFrame(
+        [(1, 1, [0.5] * 7, {"summer": 3.0}), (2, 2, None, None)],
+        "store_key long, noise_seed int, weekday_weights array<double>, season_weights map<string,double>",
+    )
+    names = ("day_of_week_factor", "seasonality_factor", "random_factor")
+    rows = series.adjust_series(days, store, holidays, params, factor_names=names).collect()
+    got = {r.store_key: r for r in rows}
+    assert [(got[k].day_of_week_factor, got[k].seasonality_factor) for k in (1, 2, 3)] == [(0.5, 3.0), (0.95, 1.1), (0.95, 1.1)]
+    same_seed = series.adjust_series(days, store, holidays, factor_names=names).collect()
+    default = {r.store_key: r.random_factor for r in same_seed}
+    assert got[1].random_factor == default[1] and got[3].random_factor == default[3] and got[2].random_factor != default[2]

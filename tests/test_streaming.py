@@ -4,6 +4,7 @@ replayed input adds nothing."""
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
@@ -110,6 +111,22 @@ def test_usage_hourly_stream_counts_replays_once(spark, small_dir):
     }
 
 
+def test_streams_that_lost_their_checkpoint_add_nothing(spark, small_dir):
+    t = {n: spark.read.parquet(f"{small_dir}/{n}.parquet") for n in ("machines", "dim_product", "dim_store")}
+    jobs = {
+        "orders": lambda root: events.stream_orders(spark, small_dir, root),
+        "usage": lambda root: events.stream_usage_hourly(spark, small_dir, root),
+        "alerts": lambda root: events.stream_fault_alerts(spark, small_dir, t["machines"], root),
+        "daily": lambda root: sales.stream_daily(spark, small_dir, t["dim_product"], t["dim_store"], root).drop("gross_revenue_usd"),
+    }
+    for name, job in jobs.items():
+        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        want = rows_of_spark(job(root))
+        without = f"{root}-copy"
+        shutil.copytree(root, without, ignore=shutil.ignore_patterns("_checkpoints"))
+        assert want and same_bag(rows_of_spark(job(without)), want), name
+
+
 def test_report_pipeline_new_file_and_rewrite(spark):
     # Made-up report files for the test.
     import datetime as dt
