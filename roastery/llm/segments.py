@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import heapq
 import math
-import re
-from bisect import bisect
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -18,22 +15,208 @@ from pyspark.sql import functions as F
 
 from roastery.llm.common import utf8_texts
 
-SPACE = "▁"
-UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-#: Lattices of words that a Python worker remembers, at some 4 KB each.
-REMEMBERED_UNITS = 60_000
+SPACE = ord("▁")
+#: Characters whose lattice is held at once, at some 300 bytes each; a longer text is held alone.
+CHARS_AT_ONCE = 40_000
+CHAR_BITS = 21
 
-#: From one place in a unit: cumulative shares of the choices, and for each its end, piece ids, log share.
-Choices = tuple[list[float], list[int], list[tuple[int, ...]], list[float]]
 
+def uniform(seeds: np.ndarray, step: int, place: np.ndarray) -> np.ndarray:
+    """Draws in (0, 1) that depend on nothing but the arguments (SplitMix64 finaliser)."""
+    x = seeds + np.uint64((step + 1) * 0x9E3779B97F4A7C15 % (1 << 64)) + place.astype(np.uint64) * np.uint64(0xD1342543DE82EF95)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+    return ((x ^ (x >> np.uint64(31))) >> np.uint64(14)).astype(float) * 2.0**-50 + 2.0**-52
 
-class PieceLattice:
-    """All ways to cut normalised text into pieces of a SentencePiece model, as a chain of choices.
 
-    Pieces never span the start of a word, so words have lattices of their own, built once and
-    remembered. A segmentation's probability is the product of its pieces' probabilities, divided by
-    the sum over all segmentations. A unigram model holds those of the pieces; a merge model ranks
-    its pieces, and they count as 1 / rank. A character without a piece is spelled in bytes.
+def pick(weights: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    """For each row of weights, the column that a draw falls on; never one of weight 0."""
+    sums = np.cumsum(weights, axis=1)
+    return np.argmax(sums > (draws * sums[:, -1])[:, None], axis=1)
+
+
+class Lattice:
+    """All ways to cut some normalised texts into pieces, side by side in one array of characters.
+
+    ``shares[at, n - 1]`` is the chance that the piece from ``at`` has ``n`` characters, given that
+    one starts there, and ``pieces`` its id (-1: the character is spelled).
+    """
+
+    def __init__(self, model: PieceModel, texts: list[str]):
+        self.model = model
+        self.chars = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").astype(np.int64)
+        lengths = np.array([len(t) for t in texts], np.int64)
+        self.starts = np.cumsum(lengths) - lengths
+        self.rows = np.repeat(np.arange(len(texts)), lengths)
+        n = len(self.chars)
+        #: Where words and texts start, and the end of all.
+        self.word_start = np.ones(n + 1, bool)
+        space = self.chars == SPACE
+        self.word_start[1:n] = space[1:] & ~space[:-1]
+        self.word_start[self.starts[lengths > 0]] = True
+        firsts = np.flatnonzero(self.word_start)
+        word = np.cumsum(self.word_start[:n]) - 1
+        left = firsts[word + 1] - np.arange(n)
+        self._find_pieces(left)
+        if n:
+            self._weigh(word, left)
+
+    def _find_pieces(self, left: np.ndarray) -> None:
+        """Follow the model's prefix tree from every character at once."""
+        at, node = np.arange(len(left)), np.zeros(len(left), np.int64)
+        found, n = [], 0
+        while len(at):
+            node = self.model.children.get_indexer((node << CHAR_BITS) | self.chars[at + n]) + 1
+            ends = self.model.piece_of[node] >= 0
+            found.append((at[ends], node[ends]))
+            n += 1
+            on = (node > 0) & (left[at] > n)
+            at, node = at[on], node[on]
+        self.width = max([1] + [i + 1 for i, (at, _) in enumerate(found) if len(at)])
+        self.shares = np.full((len(left), self.width), -np.inf)
+        self.pieces = np.full((len(left), self.width), -1, np.int32)
+        for i, (at, node) in enumerate(found[: self.width]):
+            self.shares[at, i] = self.model.score_of[node]
+            self.pieces[at, i] = self.model.piece_of[node]
+        self.shares[self.pieces[:, 0] < 0, 0] = self.model.spelled
+
+    def _weigh(self, word: np.ndarray, left: np.ndarray) -> None:
+        """Turn scores into shares, from the ends of all words to their starts."""
+        own = np.arange(len(left)) + word  # one more place for each word: its end, with sum 0
+        after = np.zeros(len(left) + word[-1] + 1)
+        ordered = np.argsort(left, kind="stable")
+        bounds = np.cumsum(np.bincount(left))
+        for n in range(1, len(bounds)):
+            at, width = ordered[bounds[n - 1] : bounds[n]], min(n, self.width)
+            logs = self.shares[at, :width] + after[own[at][:, None] + np.arange(1, width + 1)]
+            top = logs.max(axis=1)
+            parts = np.exp(logs - top[:, None])
+            total = parts.sum(axis=1)
+            after[own[at]] = top + np.log(total)
+            self.shares[at, :width] = parts / total[:, None]
+            self.shares[at, width:] = 0.0
+
+    def sample(self, count: int, seeds: np.ndarray) -> pa.Table:
+        """Up to ``count`` distinct segmentations of each text: row, sample, ids, log_prob, inclusion.
+
+        Gumbel top-k: each segmentation has its log probability plus Gumbel noise, and the greatest
+        sums are an exact sample without replacement. They are found best first, without listing the
+        segmentations: disjoint subsets wait by their greatest sum, which can be drawn from a
+        subset's total alone. The segmentation that takes the sum of the top subset is drawn and
+        emitted, and the rest of the subset is cut by where it first departs from it. All texts take
+        each step together.
+
+        The inclusion score is the chance that the segmentation is sampled, given the first sum that
+        was not; 1 where all are returned.
+        """
+        n_rows, n = len(self.starts), len(self.chars)
+        local = np.arange(n) - self.starts[self.rows]
+        # Waiting subsets: row, greatest sum, the step whose segmentation they share up to a place
+        # (-1: nothing is shared), that place, and the pieces that must not start there.
+        row, step_of, place = np.arange(n_rows), np.full(n_rows, -1), np.full(n_rows, -1)
+        sums = -np.log(-np.log(uniform(seeds, 0, np.zeros(n_rows))))
+        barred = np.zeros((n_rows, self.width), bool)
+        taken: list[np.ndarray] = []
+        found = []
+        for step in range(count):
+            head = np.concatenate(([True], row[1:] != row[:-1]))[: len(row)]
+            if not head.any():
+                break
+            at_row, top = row[head], sums[head]
+            lengths = self._complete(step, seeds, local, taken, at_row, step_of[head], place[head], barred[head])
+            taken.append(lengths)
+            path = np.flatnonzero(lengths)
+            shares, cut = self.shares[path], lengths[path] - 1
+            logs = np.log(shares[np.arange(len(path)), cut])
+            log_prob = np.bincount(self.rows[path], logs, n_rows)
+            found.append((at_row, np.full(len(at_row), step), self._ids(path, cut, at_row), log_prob[at_row], top))
+
+            nth = np.zeros(n_rows, np.int64)
+            nth[at_row] = np.arange(len(at_row))
+            nth = nth[self.rows[path]]
+            before = np.cumsum(logs) - logs
+            base = np.zeros(n_rows)
+            opening = np.flatnonzero(np.diff(self.rows[path], prepend=-1))
+            base[self.rows[path[opening]]] = before[opening]
+            before -= base[self.rows[path]]
+            bars = np.zeros(shares.shape, bool)
+            departs = path == place[head][nth]
+            bars[departs] = barred[head][nth[departs]]
+            bars[np.arange(len(path)), cut] = True
+            rest = np.where(bars, 0.0, shares).sum(axis=1)
+            new = (rest > 0) & (path >= place[head][nth])
+            mass, limit = before[new] + np.log(rest[new]), top[nth[new]]
+            # Gumbel noise at each subset's mass, given that it stays below the sum just emitted.
+            noise = -np.log(uniform(seeds[self.rows[path[new]]], 2 * step + 1, local[path[new]]))
+            below = mass - np.log(np.exp(np.minimum(mass - limit, 700.0)) + noise)
+
+            row = np.concatenate((row[~head], self.rows[path[new]]))
+            sums = np.concatenate((sums[~head], below))
+            best = np.lexsort((-sums, row))
+            rank = np.arange(len(best)) - np.searchsorted(row[best], row[best])
+            best = best[rank < count - step]
+            step_of = np.concatenate((step_of[~head], np.full(len(below), step)))[best]
+            place = np.concatenate((place[~head], path[new]))[best]
+            barred = np.concatenate((barred[~head], bars[new]))[best]
+            row, sums = row[best], sums[best]
+        limit = np.full(n_rows, -np.inf)
+        np.maximum.at(limit, row, sums)
+        owner, nth, log_prob = (np.concatenate([f[i] for f in found]) if found else np.zeros(0) for i in (0, 1, 3))
+        owner, nth = owner.astype(np.int64), nth.astype(np.int32)
+        inclusion = -np.expm1(-np.exp(np.minimum(log_prob - limit[owner], 700.0)))
+        ids = pa.chunked_array([f[2] for f in found], pa.list_(pa.int32()))
+        made = pa.table([owner, nth, ids, log_prob, inclusion], ["row", "sample", "ids", "log_prob", "inclusion"])
+        return made.take(np.lexsort((nth, owner)))
+
+    def _complete(
+        self, step: int, seeds: np.ndarray, local: np.ndarray, taken: list[np.ndarray],
+        row: np.ndarray, step_of: np.ndarray, place: np.ndarray, barred: np.ndarray,
+    ) -> np.ndarray:
+        """Draw one segmentation from a subset of each given row: the length of the piece at each character, or 0."""
+        n = len(self.chars)
+        lengths = np.zeros(n, np.int64)
+        shared_to, shared = np.full(len(self.starts), n + 1), np.full(len(self.starts), -1)
+        shared_to[row], shared[row] = place, step_of
+        until, source = shared_to[self.rows], shared[self.rows]
+        for earlier, cuts in enumerate(taken):
+            same = (source == earlier) & (np.arange(n) < until)
+            lengths[same] = cuts[same]
+        departs = place >= 0
+        at = place[departs]
+        draws = uniform(seeds[self.rows[at]], 2 * step + 2, local[at])
+        lengths[at] = pick(np.where(barred[departs], 0.0, self.shares[at]), draws) + 1
+        at = at + lengths[at]
+        at = np.concatenate((at[~self.word_start[at]], np.flatnonzero(self.word_start[:n] & (np.arange(n) > until))))
+        while len(at):
+            lengths[at] = pick(self.shares[at], uniform(seeds[self.rows[at]], 2 * step + 2, local[at])) + 1
+            at = at + lengths[at]
+            at = at[~self.word_start[at]]
+        return lengths
+
+    def _ids(self, path: np.ndarray, cut: np.ndarray, rows: np.ndarray) -> pa.ListArray:
+        """Piece ids along the path, one list for each of the rows."""
+        ids = self.pieces[path, cut]
+        sizes = np.ones(len(ids), np.int64)
+        unknown = np.flatnonzero(ids < 0)
+        chars, which = np.unique(self.chars[path[unknown]], return_inverse=True)
+        spelled = [self.model.spell(chr(char)) for char in chars.tolist()]
+        sizes[unknown] = np.array([len(own) for own in spelled], np.int64)[which]
+        first = np.cumsum(sizes) - sizes
+        flat = np.repeat(ids, sizes)
+        for nth in range(max(map(len, spelled), default=0)):
+            has = np.array([len(own) > nth for own in spelled])[which]
+            flat[first[unknown[has]] + nth] = np.array([own[min(nth, len(own) - 1)] for own in spelled])[which[has]]
+        per_row = np.bincount(self.rows[path], sizes, len(self.starts)).astype(np.int64)[rows]
+        return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(per_row))), pa.int32()), pa.array(flat, pa.int32()))
+
+
+class PieceModel:
+    """A SentencePiece model and the prefix tree of its pieces.
+
+    Pieces never span the start of a word. A segmentation's probability is the product of its
+    pieces' probabilities, divided by the sum over all segmentations. A unigram model holds those of
+    the pieces; a merge model ranks its pieces, and they count as 1 / rank. A character without a
+    piece is spelled in bytes.
     """
 
     def __init__(self, path: str):
@@ -44,14 +227,25 @@ class PieceLattice:
             total = math.log(sum(1 / (n + 1) for n in range(len(ids))))
             ranked = sorted(ids, key=lambda i: (-scores[i], i))
             scores = {i: -math.log(n + 1) - total for n, i in enumerate(ranked)}
-        self.pieces = {self.model.id_to_piece(i): ((i,), score) for i, score in scores.items()}
-        self.longest = max(map(len, self.pieces))
         self.spelled = min(scores.values()) - 1
         self.bytes = {}
         for i in range(self.model.get_piece_size()):
             if self.model.is_byte(i):
                 self.bytes[int(self.model.id_to_piece(i)[3:-1], 16)] = i
-        self.units: dict[str, list[Choices]] = {}
+        pieces = {self.model.id_to_piece(i): i for i in ids}
+        # A node's number is the place of its key (parent and character) plus 1; the root is 0.
+        nodes: dict[int, int] = {}
+        ends = {}
+        for piece, i in pieces.items():
+            node = 0
+            for char in piece:
+                node = nodes.setdefault((node << CHAR_BITS) | ord(char), len(nodes) + 1)
+            ends[node] = i
+        self.children = pd.Index(np.fromiter(nodes, np.int64, len(nodes)))
+        self.piece_of = np.full(len(nodes) + 1, -1, np.int32)
+        self.score_of = np.zeros(len(nodes) + 1)
+        self.piece_of[list(ends)] = list(ends.values())
+        self.score_of[list(ends)] = [scores[i] for i in ends.values()]
 
     def _special(self, i: int) -> bool:
         m = self.model
@@ -60,114 +254,28 @@ class PieceLattice:
     def spell(self, char: str) -> tuple[int, ...]:
         return tuple(self.bytes.get(b, self.model.unk_id()) for b in char.encode()) if self.bytes else (self.model.unk_id(),)
 
-    def unit(self, text: str) -> list[Choices]:
-        """The choices at each place of a word; sums over what may follow run from its end."""
-        known = self.units.get(text)
-        if known is not None:
-            return known
-        if len(self.units) > REMEMBERED_UNITS:
-            self.units.clear()
-        n, pieces, exp = len(text), self.pieces, math.exp
-        after, choices = [0.0] * (n + 1), [None] * n
-        for at in range(n - 1, -1, -1):
-            ends, ids, logs = [], [], []
-            for end in range(at + 1, min(n, at + self.longest) + 1):
-                piece = pieces.get(text[at:end])
-                if piece:
-                    ends.append(end)
-                    ids.append(piece[0])
-                    logs.append(piece[1] + after[end])
-            if not ends or ends[0] != at + 1:
-                ends.append(at + 1)
-                ids.append(self.spell(text[at]))
-                logs.append(self.spelled + after[at + 1])
-            top = max(logs)
-            total = after[at] = top + math.log(sum([exp(x - top) for x in logs]))
-            logs = [x - total for x in logs]
-            shares = list(accumulate(map(exp, logs)))
-            shares[-1] = 2.0  # above every draw, whatever the rounding
-            choices[at] = (shares, ends, ids, logs)
-        self.units[text] = choices
-        return choices
-
-    def sample(self, text: str, count: int, seed: int) -> list[tuple[list[int], float, float]]:
-        """Up to ``count`` distinct segmentations: ids, log probability, inclusion score.
+    def sample(self, texts: list[str], count: int, seeds: list[int]) -> pa.Table:
+        """Segmentations of each text, see :meth:`Lattice.sample`."""
+        return Lattice(self, texts).sample(count, np.array([s % (1 << 64) for s in seeds], np.uint64))
 
-        Gumbel top-k: each segmentation has its log probability plus Gumbel noise, and the greatest
-        sums are an exact sample without replacement. They are found best first, without listing the
-        segmentations: a heap holds disjoint subsets by their greatest sum, which can be drawn from
-        a subset's total alone. The segmentation that takes the sum of the top subset is drawn and
-        emitted, and the rest of the subset is cut by where it first departs from it.
-
-        The inclusion score is the chance that the segmentation is sampled, given the first sum that
-        was not; 1 where all are returned.
-        """
-        units = [self.unit(u) for u in UNITS.findall(self.model.normalize(text))]
-        rng = np.random.default_rng(seed)
-        gumbel = -math.log(-math.log(rng.random() or 0.5))
-        # Greatest sum (negated), order, shared choices, and what the next choice must not be.
-        heap = [(-gumbel, 0, [], frozenset())]
-        emitted, order = [], 0
-        while heap and len(emitted) < count:
-            top, _, shared, barred = heapq.heappop(heap)
-            path = self._complete(units, shared, barred, rng)
-            logs = np.array([units[u][at][3][c] for u, at, c in path])
-            emitted.append(([i for u, at, c in path for i in units[u][at][2][c]], float(logs.sum()), -top))
-            left = count - len(emitted) + 1
-            before = np.concatenate(([0.0], np.cumsum(logs)))[:-1]
-            rest = -np.expm1(np.minimum(logs, 0.0))
-            first = len(shared)
-            if barred and first < len(path):
-                u, at, c = path[first]
-                own = units[u][at][3]
-                rest[first] = sum(math.exp(own[i]) for i in range(len(own)) if i not in barred and i != c)
-            single = [len(units[u][at][1]) - len(barred if j == first else ()) < 2 for j, (u, at, c) in enumerate(path)]
-            rest[single] = 0.0
-            open_at = np.flatnonzero(rest[first:] > 0) + first
-            if len(open_at):
-                mass = before[open_at] + np.log(rest[open_at])
-                # Gumbel noise at each subset's mass, given that it stays below the sum just emitted.
-                sums = mass - np.log(np.exp(np.minimum(mass + top, 700.0)) - np.log(rng.random(len(mass)) + 1e-300))
-                for i in np.argsort(-sums)[:left].tolist():
-                    at, order = int(open_at[i]), order + 1
-                    also = barred if at == first else frozenset()
-                    heapq.heappush(heap, (-float(sums[i]), order, path[:at], also | {path[at][2]}))
-        limit = -heap[0][0] if heap else -math.inf
-        return [(ids, log, 1.0 if limit == -math.inf else -math.expm1(-math.exp(min(log - limit, 700.0)))) for ids, log, _ in emitted]
-
-    @staticmethod
-    def _complete(units: list[list[Choices]], shared: list, barred: frozenset, rng: np.random.Generator) -> list[tuple[int, int, int]]:
-        """Draw the choices after the shared ones: (unit, place, choice) each."""
-        path = list(shared)
-        u, at = 0, 0
-        if path:
-            u, at, c = path[-1]
-            at = units[u][at][1][c]
-            if at == len(units[u]):
-                u, at = u + 1, 0
-        draws = iter(rng.random(sum(map(len, units[u:])) + 1).tolist())
-        while u < len(units):
-            unit = units[u]
-            n = len(unit)
-            while at < n:
-                shares, ends, _, logs = unit[at]
-                if barred:
-                    open_to = [i for i in range(len(ends)) if i not in barred]
-                    parts = np.cumsum([math.exp(logs[i]) for i in open_to])
-                    c = open_to[min(bisect(parts.tolist(), next(draws) * parts[-1]), len(open_to) - 1)]
-                    barred = frozenset()
-                else:
-                    c = bisect(shares, next(draws))
-                path.append((u, at, c))
-                at = ends[c]
-            u, at = u + 1, 0
-        return path
+    def normalized(self, texts: Iterator[bytes]) -> Iterator[list[str]]:
+        """The texts as the model reads them, in groups of bounded size."""
+        group, size = [], 0
+        for text in texts:
+            text = self.model.normalize(text.decode("utf-8", "replace"))
+            if group and size + len(text) > CHARS_AT_ONCE:
+                yield group
+                group, size = [], 0
+            group.append(text)
+            size += len(text)
+        if group:
+            yield group
 
 
 @lru_cache(maxsize=2)
-def piece_lattice(path: str) -> PieceLattice:
-    """The lattice of this Python worker, kept between tasks."""
-    return PieceLattice(path)
+def piece_model(path: str) -> PieceModel:
+    """The model of this Python worker, kept between tasks."""
+    return PieceModel(path)
 
 
 def sampled_segmentations(
@@ -180,22 +288,19 @@ def sampled_segmentations(
     the same. A null or empty text has one segmentation, without ids. Repeated keys repeat their
     draws; a key column may be null.
     """
+    names = [*key_cols, "sample", "ids", "log_prob", "inclusion"]
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = piece_lattice(model_path)
+        model = piece_model(model_path)
         for batch in batches:
-            seeds = batch.column(batch.num_columns - 1).to_pylist()
-            owner, columns = [], ([], [], [], [])
-            for row, (text, own) in enumerate(zip(utf8_texts(batch.column(batch.num_columns - 2)), seeds)):
-                for nth, found in enumerate(lattice.sample(text.decode(), count, own % (1 << 64))):
-                    owner.append(row)
-                    for column, value in zip(columns, (nth, *found)):
-                        column.append(value)
-            keys = [c.take(pa.array(owner, pa.int64())) for c in batch.columns[:-2]]
-            made = [pa.array(c, t) for c, t in zip(columns, types)]
-            yield pa.RecordBatch.from_arrays([*keys, *made], [*key_cols, "sample", "ids", "log_prob", "inclusion"])
-
-    types = [pa.int32(), pa.list_(pa.int32()), pa.float64(), pa.float64()]
+            seeds, first = batch.column(batch.num_columns - 1).to_pylist(), 0
+            for texts in model.normalized(utf8_texts(batch.column(batch.num_columns - 2))):
+                made = model.sample(texts, count, seeds[first : first + len(texts)]).combine_chunks()
+                own = batch.slice(first, len(texts)).take(made["row"].combine_chunks())
+                columns = [made[name].combine_chunks() for name in names[-4:]]
+                yield pa.RecordBatch.from_arrays([*own.columns[:-2], *columns], names)
+                first += len(texts)
+
     chosen = rows.select(*key_cols, F.col(text_col).alias("__text"), F.xxhash64(F.lit(seed), *key_cols).alias("__seed"))
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in chosen.schema.fields[:-2])
     return chosen.mapInArrow(of_batches, f"{kinds}, sample int, ids array<int>, log_prob double, inclusion double")
@@ -203,4 +308,4 @@ def sampled_segmentations(
 
 def decode(ids: list[int], model_path: str) -> str:
     """The text of a segmentation."""
-    return piece_lattice(model_path).model.decode(list(ids))
+    return piece_model(model_path).model.decode(list(ids))

@@ -81,17 +81,74 @@ def test_best_fit_keeps_every_constraint():
         assert own.sum() <= 100 and len(own) <= 3 and ((own**2).sum() <= 6000 or len(own) == 1)
 
 
-def test_segmentations_are_distinct_likely_and_decode(folder):
-    lattice = segments.piece_lattice(f"{folder}/piece_bpe_32k.model")
-    known = {tuple(ids): math.exp(log) for ids, log, _ in lattice.sample("then in", 10_000, 0)}
-    assert math.isclose(sum(known.values()), 1.0, rel_tol=1e-9)
-    first = Counter(tuple(lattice.sample("then in", 2, seed)[0][0]) for seed in range(3000))
-    assert all(abs(first[ids] / 3000 - p) < 0.04 for ids, p in known.items())
-    for text in ["Hello  wörld €𝄞\n", "a", " "]:
-        found = lattice.sample(text, 3, 5)
-        assert len({tuple(ids) for ids, _, _ in found}) == len(found)
-        assert all(lattice.model.decode(ids) == text for ids, _, _ in found)
-    assert lattice.sample("", 3, 1) == [([], 0.0, 1.0)]
+def _all_segmentations(model, text):
+    """Every way to cut a word into pieces with its share, by plain recursion."""
+    score = {model.model.id_to_piece(int(i)): (int(i), s) for i, s in zip(model.piece_of, model.score_of) if i >= 0}
+
+    def cut(rest):
+        if not rest:
+            yield (), 0.0
+        for n in range(1, len(rest) + 1):
+            if rest[:n] in score:
+                i, own = score[rest[:n]]
+                for ids, log in cut(rest[n:]):
+                    yield (i, *ids), own + log
+
+    found = {ids: math.exp(log) for ids, log in cut(text)}
+    return {ids: p / sum(found.values()) for ids, p in found.items()}
+
+
+def test_sampled_segmentations_follow_their_shares_without_replacement(folder):
+    model = segments.piece_model(f"{folder}/piece_bpe_32k.model")
+    word = model.model.normalize("then")
+    shares = _all_segmentations(model, word)
+    every = model.sample([word], 10_000, [0]).to_pylist()
+    assert {tuple(r["ids"]) for r in every} == set(shares) and all(r["inclusion"] == 1.0 for r in every)
+    assert all(math.isclose(math.exp(r["log_prob"]), shares[tuple(r["ids"])], rel_tol=1e-9) for r in every)
+    n = 20_000
+    drawn = model.sample([word] * n, 2, list(range(n))).to_pydict()
+    ids = list(map(tuple, drawn["ids"]))
+    pairs = Counter(zip(ids[::2], ids[1::2], strict=True))
+    assert drawn["row"] == [i for i in range(n) for _ in range(2)]
+    for a, b in pairs:
+        assert a != b
+    for a, p in shares.items():
+        for b, q in shares.items():
+            if a != b:
+                want = p * q / (1 - p)
+                assert abs(pairs[a, b] / n - want) < 5 * math.sqrt(want / n) + 1e-3
+    # Each segmentation counts as often as it exists when weighted by its chance to be sampled.
+    for a, p in shares.items():
+        if p > 0.02:
+            weights = [p / chance for own, chance in zip(ids, drawn["inclusion"], strict=True) if own == a]
+            assert abs(sum(weights) / n - p) < 0.1 * p + 0.005
+
+
+def test_segmentations_decode_and_do_not_depend_on_their_neighbours(folder):
+    path = f"{folder}/piece_bpe_32k.model"
+    model = segments.piece_model(path)
+    texts = ["Hello  wörld €𝄞\n", "", "a", " ", "x" * 3000, "then in " * 400, "then in"]
+    normal = [model.model.normalize(t) for t in texts]
+    together = model.sample(normal, 3, list(range(len(texts)))).to_pylist()
+    for n, text in enumerate(texts):
+        own = [{**r, "row": 0} for r in together if r["row"] == n]
+        alone = model.sample([normal[n]], 3, [n]).to_pylist()
+        assert [r["ids"] for r in own] == [r["ids"] for r in alone]
+        assert len({tuple(r["ids"]) for r in own}) == len(own)
+        assert all(segments.decode(r["ids"], path) == text for r in own)
+    assert [r for r in together if r["row"] == 1] == [{"row": 1, "sample": 0, "ids": [], "log_prob": 0.0, "inclusion": 1.0}]
+
+
+def test_sampled_segmentations_of_a_table(spark, folder):
+    path = f"{folder}/piece_bpe_32k.model"
+    rows = [(1, "then in", "x"), (1, "then in", "y"), (None, None, "z"), (2, "", None), (3, "wörld " * 50, "")]
+    table = spark.createDataFrame(rows, "key long, text string, sample string").repartition(3)
+    got = segments.sampled_segmentations(table, path, 3, ("key",)).collect()
+    count = Counter(r.key for r in got)
+    assert count == {1: 6, None: 1, 2: 1, 3: 3}
+    assert len({(r.sample, tuple(r.ids)) for r in got if r.key == 1}) == 3
+    assert all(segments.decode(r.ids, path) == "wörld " * 50 for r in got if r.key == 3)
+    assert segments.sampled_segmentations(table.limit(0), path, 3, ("key",)).count() == 0
 
 
 def test_near_vectors_match_all_pairs(spark):
