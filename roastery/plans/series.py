@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roastery.functions import factors as X
 from roastery.functions.draws import keyed_normal, keyed_uniform
-from roastery.operators import assign, series
+from roastery.operators import assign, forecast, series
 from roastery.operators.star import date_spine
 from roastery.sources.tables import Tables
 
@@ -212,22 +212,22 @@ def volume_forecast(spark: SparkSession, data_dir: str, horizon_days: int = 28)
     """Daily quantity forecast per store for the 28 days after the data ends."""
     t = Tables(spark, data_dir)
     dense = series.dense_daily_series(t.fact_sales_raw, date_spine(t.dim_store))
-    return series.forecast_daily(dense, t.holidays, horizon_days)
+    return forecast.forecast_daily(dense, t.holidays, horizon_days)
 
 
 def volume_forecast_accuracy(spark: SparkSession, data_dir: str, horizon_days: int = 28) -> DataFrame:
     """Back-test of the daily forecast: the last 28 days of each store held out and
-    forecast from the days before, with the mean absolute error per store."""
+    forecast from the days before, with the mean absolute error per store beside that of a plain mean."""
     t = Tables(spark, data_dir)
     dense = series.dense_daily_series(t.fact_sales_raw, date_spine(t.dim_store))
-    return series.forecast_backtest(dense, t.holidays, horizon_days)
+    return forecast.forecast_backtest(dense, t.holidays, horizon_days)
 
 
 def seasonal_factor_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekday, season, growth and disruption multipliers fitted to the observed series."""
+    """Weekday, season, growth, disruption and holiday multipliers fitted to the observed series."""
     t = Tables(spark, data_dir)
     dense = series.dense_daily_series(t.fact_sales_raw, date_spine(t.dim_store))
-    return series.fit_factors(dense)
+    return forecast.fit_factors(dense.where(F.col("date") <= forecast.last_sale(dense)), t.holidays)
 
 
 # --------------------------------------------------------------------------------------
