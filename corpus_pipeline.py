@@ -28,8 +28,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of equal texts; a row that is repeated whole stays once."""
-    marked = exact.exact_copies(_with_row(docs), carry=("row",))
-    return marked.where("kept").dropDuplicates(["id", "text_sha256"]).select("row.*")
+    kept = exact.exact_copies(docs).where("kept").select(F.struct("id", "text_sha256").alias("key")).distinct()
+    digest = F.sha2(exact.squeezed(F.col("text")), 256).alias("text_sha256")
+    key = F.struct(F.col("doc_id").cast("long").alias("id"), digest).alias("key")
+    # Texts are shuffled once for both steps, as they share the key; repeated rows are combined before that.
+    return _with_row(docs).select(key, "row").dropDuplicates(["key"]).join(kept, "key", "left_semi").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
