@@ -43,9 +43,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents without passages of 400 bytes that are found elsewhere; n_chars follows the text."""
+    """All documents without passages of over 50 words, or of 400 bytes, that are found elsewhere; n_chars follows the text."""
     others = docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
-    cut = substrings.remove_repeats(others, n_bytes=400, carry=("row",), as_text=True)
+    cut = substrings.remove_repeats(others, n_bytes=400, n_words=50, carry=("row",), as_text=True)
     columns = {c: F.col("row")[c] for c in docs.columns if c != "text"} | {"text": F.col("kept")}
     if "n_chars" in columns:
         columns["n_chars"] = F.when(F.col("n_removed") > 0, F.length("kept")).otherwise(columns["n_chars"]).cast("long")

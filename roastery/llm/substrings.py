@@ -7,10 +7,14 @@ share theirs. Starts that share an anchor form a run; about one byte in two hund
 * Runs of equal text are counted by digest: all that occurs twice is repeated, whatever the number.
 * Runs that share an anchor but differ in text meet with their texts. What follows the anchor and
   what precedes it are sorted like suffixes, which tells how far each run agrees with another.
+
+Passages can also count by their words. Blanks are then widened before the search, so that so many
+words fill ``n_bytes`` however short they are, and what is found is measured in the text itself.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections.abc import Iterator
 
@@ -33,6 +37,10 @@ SORTED_RUNS = 20_000
 
 KEY = ["key_a", "key_b"]
 
+#: White space of any kind as a blank.
+BLANKS = bytes(32 if b in b"\t\n\v\f\r" else b for b in range(256))
+INSIDE_WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]{2}")
+
 
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
@@ -207,10 +215,47 @@ def repeated_starts(texts: list[bytes], anchors: list[int], n_bytes: int) -> lis
     return found
 
 
-def repeated_spans(docs: DataFrame, n_bytes: int, text_col: str) -> DataFrame:
+def blank_width(n_bytes: int, n_words: int | None) -> int:
+    """Bytes for a blank with which any ``n_words`` + 1 words fill ``n_bytes``."""
+    return max(1, -(-(n_bytes - n_words - 1) // n_words)) if n_words else 1
+
+
+def widened(text: bytes, width: int) -> bytes:
+    """The text with ``width`` bytes for each blank."""
+    return text if width == 1 else text.translate(BLANKS).replace(b" ", b" " * width)
+
+
+def long_passages(text: bytes, starts: list[tuple[int, int]], n_bytes: int, n_words: int) -> Iterator[tuple[int, int]]:
+    """Bounds of the repeated passages of over ``n_words`` whole words, or of ``n_bytes`` and more.
+
+    ``starts`` are those found in the widened text. Starts without a gap between them make one passage.
+    """
+    width = blank_width(n_bytes, n_words)
+    blanks = np.flatnonzero(np.frombuffer(text.translate(BLANKS), np.uint8) == 32)
+    wide = blanks + np.arange(len(blanks)) * (width - 1)
+
+    def place(at: int) -> int:
+        n = int(np.searchsorted(wide, at))
+        return max(at - n * (width - 1), int(blanks[n - 1]) + 1 if n else 0)
+
+    joined: list[list[int]] = []
+    for low, high in sorted(starts):
+        if joined and low <= joined[-1][1]:
+            joined[-1][1] = max(high, joined[-1][1])
+        else:
+            joined.append([low, high])
+    for low, high in joined:
+        first, end = place(low), place(high - 1 + n_bytes)
+        divided = sum(at > 0 and bool(INSIDE_WORD.match(text, at - 1)) for at in (first, end))
+        if end - first >= n_bytes or len(text[first:end].split()) - divided > n_words:
+            yield first, end
+
+
+def repeated_spans(docs: DataFrame, n_bytes: int, text_col: str, width: int = 1) -> DataFrame:
     """Ranges of repeated starts of each text: the key columns, ``starts`` (array of ``low``, ``high``).
 
-    ``docs`` has the key columns, which tell rows apart unless they are equal, and the text.
+    ``docs`` has the key columns, which tell rows apart unless they are equal, and the text. Starts
+    are places in the text with ``width`` bytes for each blank.
     """
     names = [*KEY, "start", "width", "reach", "copies", "to_anchor", "anchor", "digest"]
 
@@ -218,7 +263,7 @@ def repeated_spans(docs: DataFrame, n_bytes: int, text_col: str) -> DataFrame:
         for batch in batches:
             keys, owner, rows = batch.select(KEY), [], []
             for row, text in enumerate(utf8_texts(batch.column("text"))):
-                for found in runs(text, n_bytes):
+                for found in runs(widened(text, width), n_bytes):
                     rows.append(found)
                     owner.append(row)
             if rows:
@@ -248,6 +293,7 @@ def repeated_spans(docs: DataFrame, n_bytes: int, text_col: str) -> DataFrame:
                 if key in seen:  # a row repeated whole; its runs are counted already
                     continue
                 seen.add(key)
+                text = widened(text, width)
                 for r in batch.column("runs")[row].as_py():
                     end = r["start"] + r["width"] - 1 + n_bytes
                     rows.append((*key, r["start"], r["to_anchor"], r["anchor"], r["n"], r["kinds"], text[r["start"] : end]))
@@ -310,14 +356,19 @@ def remove_ranges(text: bytes, starts: list[tuple[int, int]], n_bytes: int) -> t
     return b"".join(kept), spans
 
 
-def remove_repeats(docs: DataFrame, n_bytes: int = 400, id_col: str = "doc_id", text_col: str = "text", carry: tuple[str, ...] = (), as_text: bool = False) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, n_bytes: int = 400, id_col: str = "doc_id", text_col: str = "text", carry: tuple[str, ...] = (), as_text: bool = False,
+    n_words: int | None = None,
+) -> DataFrame:
     """One row per document: ``id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept`` (binary), ``carry``.
 
     Each byte of the UTF-8 text that lies in a string of ``n_bytes`` (128 at least) which also starts
     anywhere else, in the same or another text, is removed; strings are judged on the input. A text
     that is null, empty or shorter stays as it is. Of texts that occur twice nothing stays. Rows
     repeated whole count as documents of their own. ``carry`` columns are handed on. ``as_text`` gives
-    ``kept`` as a string, without the bytes that stay of a character that a cut divides.
+    ``kept`` as a string, without the bytes that stay of a character that a cut divides. With ``n_words``,
+    repeated passages of more words than that are removed too, however few bytes they have; blanks and
+    line breaks then count as equal.
     """
     if n_bytes < 2 * GRAM:
         raise ValueError(f"n_bytes must be {2 * GRAM} at least")
@@ -335,7 +386,10 @@ def remove_repeats(docs: DataFrame, n_bytes: int = 400, id_col: str = "doc_id",
             out = []
             for row, text in enumerate(utf8_texts(batch.column("text"))):
                 ranges = [(s["low"], s["high"]) for s in batch.column("starts")[row].as_py() or ()]
-                kept, spans = remove_ranges(text, ranges, n_bytes) if ranges else (text, 0)
+                if ranges and n_words:
+                    kept, spans = remove_ranges(text, list(long_passages(text, ranges, n_bytes, n_words)), 1)
+                else:
+                    kept, spans = remove_ranges(text, ranges, n_bytes) if ranges else (text, 0)
                 out.append((len(text), len(text) - len(kept), spans, kept.decode("utf-8", "ignore") if as_text else kept))
             made = [pa.array(c, t) for c, t in zip(zip(*out) if out else [()] * 4, kinds)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), *made, *(batch.column(c) for c in carry)], names)
@@ -343,5 +397,5 @@ def remove_repeats(docs: DataFrame, n_bytes: int = 400, id_col: str = "doc_id",
     names = ["id", "n_bytes", "n_removed", "n_spans", "kept", *carry]
     kinds = [*[pa.int64()] * 3, pa.string() if as_text else pa.binary()]
     schema = f"id long, n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}" + "".join(f", `{c}` {types[c]}" for c in carry)
-    joined = rows.join(repeated_spans(rows, n_bytes, "text"), KEY, "left")
+    joined = rows.join(repeated_spans(rows, n_bytes, "text", blank_width(n_bytes, n_words)), KEY, "left")
     return joined.mapInArrow(strip, schema)
