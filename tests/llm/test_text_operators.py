@@ -126,6 +126,30 @@ def test_licence_notices_by_line_and_paragraph(spark):
     assert got == {(1, "MIT", 1.0, 2, 1), (4, "GPL-3.0", 1.0, 1, 2)}
 
 
+GNU = "free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+
+
+@pytest.mark.parametrize(
+    ("text", "licence"),
+    [
+        ("This project is licensed under the MIT License.", "MIT"),
+        ("Foo is released under the MIT License.", "MIT"),
+        ("word " * 500 + "and it is released under the\nMIT License. " + "word " * 500, "MIT"),
+        ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:", "BSD"),
+        ("Foo. This program is " + GNU.format("General Public License", 2) + " More.", "GPL-2.0"),
+        ("Foo. This program is " + GNU.format("General Public License", 3) + " More.", "GPL-3.0"),
+        ("This program is " + GNU.format("Affero General Public License", 3), "AGPL-3.0"),
+        ("This library is " + GNU.format("Lesser General Public License", 2.1), "LGPL-2.1"),
+        ("This library is " + GNU.format("Lesser General Public License", 3), "LGPL-3.0"),
+        ("This work is licensed under a Creative Commons Attribution 3.0 International License.", None),
+        ("They were released under the terms of a licence to fish.", None),
+    ],
+)
+def test_licence_notices_inside_longer_texts(text, licence):
+    known = licences.LicenceTemplates(licences.TEMPLATES, 0.8)
+    assert [name for *_, name in known.scan(text.encode())] == ([licence] if licence else [])
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOC_SCHEMA)
     assert simhash.near_duplicates(none).count() == 0
