@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from roastery.llm.common import stored, utf8_texts
 
-#: Labelled texts of each class that the model is fitted on, and characters read of each.
+#: Labelled texts of each class that the model is fitted on; each is read whole.
 SAMPLE_TEXTS = 2000
-SAMPLE_CHARS = 20_000
 #: A window is one word, written so often that its own cost outweighs the frame's.
 REPEATS = 3
 PADDING = b" " * 8
@@ -177,7 +176,7 @@ def fit_from(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
     chosen = [r for found in drawn.values() for r in found]
     texts = (
         docs.where(F.col(id_col).isin([r.id for r in chosen]))
-        .select(F.xxhash64(text).alias("h"), F.substring(text, 1, SAMPLE_CHARS).alias("text"))
+        .select(F.xxhash64(text).alias("h"), text.alias("text"))
         .where(F.col("h").isin([r.h for r in chosen]))
         .dropDuplicates(["h"])
     )

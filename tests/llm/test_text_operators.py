@@ -119,6 +119,21 @@ def test_toxicity_finds_held_out_insults(spark):
     assert right >= 285 and got[900] == got[901] < 0.3
 
 
+def test_toxicity_is_learnt_from_the_ends_of_long_texts(spark):
+    # Made-up words stand for insults and for ordinary text.
+    draw = random.Random(6)
+    plain = ["".join(draw.choices("abdeilnorst", k=draw.randint(3, 9))) for _ in range(300)]
+    insults = ["zquarg", "vlumpfo", "kexxit"]
+    opening = " ".join(plain) * 12
+    assert len(opening) > 20_000
+    texts = [(n, opening + " " + " ".join(draw.choices(insults if n % 4 == 0 else plain, k=90)), int(n % 4 == 0)) for n in range(240)]
+    labelled = spark.createDataFrame(texts, "doc_id long, text string, label int")
+    model = toxicity.fit_from(labelled.drop("label"), labelled.drop("text"))
+    rows = [(1, " ".join(plain[:80])), (2, opening + " zquarg vlumpfo kexxit" * 30)]
+    got = {r.id: r.score for r in toxicity.score(docs(spark, rows), model).collect()}
+    assert got[1] < 0.3 <= got[2]
+
+
 def test_licence_notices_by_line_and_paragraph(spark):
     rows = [(1, "Intro\nReleased under the MIT licence.\nReleased under the MIT License\n\nend"), (2, None), (3, "Apache helicopter license")]
     rows += [(4, "\nThis work is licensed under the\nGNU General Public License, version 3.\n\n")]
