@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roastery.llm import embeddings, exact, licences, packing, segments, shards, simhash, substrings, token_files, toxicity
+from roastery.llm import (
+    embeddings, exact, languages, licences, packing, search, segments, shards, simhash, substrings, token_files, toxicity,
+)
 from roastery.session import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -114,3 +116,47 @@ def pack_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pieces of the texts with their sequence and offset."""
     cut = packing.pieces(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), END_ID)
     return packing.pack(cut).withColumnRenamed("id", "doc_id")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learnt from the known languages of those that are not held out."""
+    docs = _table(spark, data_dir, "documents")
+    profiles = languages.fit(docs.where(~held_out(F.col("doc_id"))))
+    found = languages.identify(docs, profiles)
+    return found.select(F.col("id").alias("doc_id"), held_out(F.col("id")).alias("held_out"), "lang_pred", "score")
+
+
+#: What ``documents_for_items`` returns, counted by plain joins.
+DOCUMENTS_FOR_ITEMS_SQL = r"""
+WITH held AS (
+    SELECT doc_id, unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM documents
+), lengths AS (
+    SELECT doc_id, count(*) AS length FROM held GROUP BY doc_id
+), totals AS (
+    SELECT count(*) AS n_docs, CAST(sum(length) AS BIGINT) AS n_terms FROM lengths
+), occurrences AS (
+    SELECT doc_id, term, count(*) AS tf FROM held GROUP BY doc_id, term
+), weights AS (
+    SELECT term, CAST(floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) + 1))) AS BIGINT) AS weight
+    FROM occurrences, totals GROUP BY term, n_docs
+), asked AS (
+    SELECT DISTINCT item_id, unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM benchmark
+), scored AS (
+    SELECT item_id, doc_id, CAST(sum(weight * ((1000000000 * tf) // (1000 * tf + 20 * (50 + (50 * length * n_docs) // n_terms)))) AS BIGINT) AS score
+    FROM asked JOIN occurrences USING (term) JOIN weights USING (term) JOIN lengths USING (doc_id), totals
+    GROUP BY item_id, doc_id
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS rank, doc_id, score
+FROM scored WHERE score > 0
+QUALIFY rank <= 50
+"""
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that fit each benchmark item best, by the words they share."""
+    found = search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=50)
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
