@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import zlib
 from collections import Counter
 
@@ -36,6 +37,18 @@ def test_words_encode_like_whole_texts(folder):
     assert got == [whole_ids(folder, t) for t in TEXTS]
 
 
+def test_any_mix_of_signs_encodes_like_whole_texts(folder, monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 300)
+    encoder = tokens.TextEncoder(f"{folder}/word_bpe_49k.json")
+    signs = ["'s", "'LL", "a", "B", "É", "ß", "ÿ", "÷", "1", "23", "!", "'", "_", " ", "\n", "\v", "\x00", "\x7f"]
+    rare = ["µ", "²", "\x1c", "\x85", "\xa0", "“", "İ", "Σ", "e\u0301", "😀", "的", "</w>", "<|endoftext|>"]
+    draw = random.Random(8)
+    for n in range(40):
+        texts = ["".join(draw.choices(signs + rare * (i % 2), k=draw.randint(0, 12))) for i in range(100)]
+        whole = encoder.whole.encode_batch(texts, add_special_tokens=False)
+        assert list(encoder.encode(texts)) == [np.array(e.ids, "<u4").tobytes() for e in whole]
+
+
 @pytest.mark.parametrize("n", [0, 1, 127, 128, 129, 5000])
 def test_blocks_return_any_range(n):
     ids = np.random.default_rng(n).integers(0, 50_000, n).astype("<u4")
