@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +35,12 @@ def date_to_key(date="date") -> Column:
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
 
 
+def days_between(first: datetime.date, last: datetime.date) -> Column:
+    """Lines dated from ``first`` to ``last``; the bounds on the stored key itself reach the scan."""
+    key = F.col("date_key")
+    return key.between(int(f"{first:%Y%m%d}"), int(f"{last:%Y%m%d}")) & date_from_key("date_key").isNotNull()
+
+
 def parse_iso_date(text) -> Column:
     """yyyy-MM-dd text as a date; null for null, empty or malformed text."""
     return F.try_to_date(F.nullif(F.trim(_col(text)), F.lit("")), "yyyy-MM-dd")

@@ -1,11 +1,11 @@
-"""Display formats for money measures."""
+"""Display formats for measures."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Compact suffixes, largest first: (threshold, divisor, suffix).
+#: Compact suffixes, largest first: (threshold, suffix).
 COMPACT_STEPS = [(1e9, "B"), (1e6, "M"), (1e3, "K")]
 
 
@@ -13,22 +13,22 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _two_places(x: Column) -> Column:
-    """Exactly two decimals, rounded half away from zero, no thousands separators."""
-    return F.format_string("%.2f", F.round(x, 2))
+def display(value, places: int = 2, compact: bool = True, currency: str = "") -> Column:
+    """A number as text with ``places`` decimals, rounded half away from zero; null stays null.
 
-
-def compact_usd(value, decimals: int = 2) -> Column:
-    """USD with a compact suffix: 1234567.891 -> '$1.23M', -950 -> '-$950.00'; null stays null."""
-    v = _col(value)
+    ``compact`` shortens thousands, millions and billions to K, M and B. There are no thousands
+    separators, and a minus sign comes before the ``currency`` sign.
+    """
+    v = _col(value).cast("double")
     a = F.abs(v)
-    body = _two_places(a)
-    for threshold, suffix in reversed(COMPACT_STEPS):
-        body = F.when(a >= threshold, F.concat(_two_places(a / threshold), F.lit(suffix))).otherwise(body)
+    shown = lambda x: F.format_string(f"%.{places}f", F.round(x, places))
+    body = shown(a)
+    for threshold, suffix in reversed(COMPACT_STEPS) if compact else ():
+        body = F.when(a >= threshold, F.concat(shown(a / threshold), F.lit(suffix))).otherwise(body)
     sign = F.when(v < 0, F.lit("-")).otherwise(F.lit(""))
-    return F.when(v.isNotNull(), F.concat(sign, F.lit("$"), body))
+    return F.when(v.isNotNull(), F.concat(sign, F.lit(currency), body))
 
 
-def number(value, decimals: int = 0) -> Column:
-    """Plain number with ``decimals`` places and thousands separators."""
-    return F.format_number(_col(value), decimals)
+def compact_usd(value, places: int = 2) -> Column:
+    """USD with a compact suffix: 1234567.891 -> '$1.23M', -950 -> '-$950.00'."""
+    return display(value, places, currency="$")

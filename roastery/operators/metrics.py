@@ -4,18 +4,24 @@ A caller names dimensions and measures; :meth:`MetricModel.query` joins only the
 dimension tables those names need, filters, and aggregates in one ``groupBy().agg()``.
 Measures are sums and counts, so Spark aggregates partially on each task before the
 shuffle on the grouping keys; composite measures (profit) are arithmetic on the sums.
-The previous-day measure is a range window over daily totals (see :meth:`previous_day`).
+
+Previous-day measures are built from other measures. The rows are summed by day first, each day
+looks back at the one before, and the days are then summed to the grain asked for, where the
+previous-day value is that of the last date (see :meth:`MetricModel.daily`). The other measures are
+the same sums over days as over rows, so all are answered together.
 """
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roastery.functions import dates as D
+from roastery.functions.money import display
 from roastery.operators.star import customer_lookup, metric_rows
 
 
@@ -27,12 +33,26 @@ class Dimension:
     synonyms: tuple[str, ...] = ()
 
 
+@dataclass(frozen=True)
+class Format:
+    """How a measure is shown; see :func:`roastery.functions.money.display`."""
+
+    places: int = 2
+    compact: bool = True
+    currency: str = "$"
+
+
 @dataclass(frozen=True)
 class Measure:
     name: str
     expr: Callable[[], Column]
     synonyms: tuple[str, ...] = ()
-    fmt: dict = field(default_factory=dict)
+    fmt: Format = Format()
+    looks_back: bool = False
+
+    def shown(self) -> Column:
+        """The computed measure as text in its own format."""
+        return display(self.name, self.fmt.places, self.fmt.compact, self.fmt.currency)
 
 
 def _c(name: str) -> Callable[[], Column]:
@@ -67,27 +87,33 @@ def _sum_of(column: str) -> Callable[[], Column]:
     return lambda: F.sum(column)
 
 
+def _previous_day() -> Column:
+    """The value of the day before the group's last date, even when it is null."""
+    return F.max_by(F.struct(F.col(PREVIOUS_DAY).alias("v")), D.date_from_key("date_key"))["v"]
+
+
+#: Row columns that measures sum; a row counts as one order.
+SUMMED = ["orders", "quantity_sold", "gross_revenue_usd", "net_revenue_usd", "cost_of_goods_usd", "vat_usd"]
+PREVIOUS_DAY = "gross_revenue_usd_previous_day"
+
 MEASURES = [
-    Measure("total_orders", lambda: F.count(F.lit(1)), ("orders", "number of orders")),
-    Measure("total_quantity_sold", _sum_of("quantity_sold"), ("quantity", "units sold")),
-    Measure(
-        "total_gross_revenue_usd", _sum_of("gross_revenue_usd"), ("gross revenue", "revenue", "sales"),
-        {"type": "currency", "currency_code": "USD", "decimal_places": 2, "abbreviation": "compact"},
-    ),
-    Measure(
-        "total_net_revenue_usd", _sum_of("net_revenue_usd"), ("net revenue", "revenue after tax"),
-        {"type": "currency", "currency_code": "USD", "decimal_places": 2, "abbreviation": "compact"},
-    ),
-    Measure(
-        "total_cost_of_goods_usd", _sum_of("cost_of_goods_usd"), ("cost", "cogs"),
-        {"type": "currency", "currency_code": "USD", "decimal_places": 2, "abbreviation": "compact"},
-    ),
+    Measure("total_orders", lambda: F.coalesce(F.sum("orders"), F.lit(0)), ("orders", "number of orders"), Format(0, True, "")),
+    Measure("total_quantity_sold", _sum_of("quantity_sold"), ("quantity", "units sold"), Format(0, False, "")),
+    Measure("total_gross_revenue_usd", _sum_of("gross_revenue_usd"), ("gross revenue", "revenue", "sales")),
+    Measure("total_net_revenue_usd", _sum_of("net_revenue_usd"), ("net revenue", "revenue after tax")),
+    Measure("total_cost_of_goods_usd", _sum_of("cost_of_goods_usd"), ("cost", "cogs")),
     Measure("total_vat_usd", _sum_of("vat_usd"), ("vat", "tax")),
     Measure(
         "total_profit_usd",
         lambda: F.sum("gross_revenue_usd") - F.sum("cost_of_goods_usd") - F.sum("vat_usd"),
         ("profit", "margin"),
-        {"type": "currency", "currency_code": "USD", "decimal_places": 2, "abbreviation": "compact"},
+    ),
+    Measure("total_gross_revenue_usd_previous_day", _previous_day, ("previous day sales",), looks_back=True),
+    Measure(
+        "total_gross_revenue_usd_previous_day_diff",
+        lambda: F.sum("gross_revenue_usd") - _previous_day(),
+        ("difference to previous day",),
+        looks_back=True,
     ),
 ]
 
@@ -122,14 +148,44 @@ class MetricModel:
         measures: Sequence[str],
         where: Column | None = None,
         rows: DataFrame | None = None,
+        dates: tuple[datetime.date, datetime.date] | None = None,
     ) -> DataFrame:
-        """Evaluate ``measures`` grouped by ``dims``; ``where`` filters metric rows first."""
+        """Evaluate ``measures`` grouped by ``dims``.
+
+        ``where`` filters metric rows first. ``dates`` (first and last) limits the result to these
+        days, but only after looking back, so that the first of them still sees the day before.
+        """
+        found = [self.resolve_measure(m) for m in measures]
+        keys = {d: self.dimensions[d].expr() for d in dims}
+        if any(m.looks_back for m in found):
+            own = [d for d in dims if self.dimensions[d].source != "date"]
+            df = self.daily(own, where, rows, dates)
+            keys |= {d: F.col(d) for d in own}
+        else:
+            df = self._filtered(dims, where, rows, dates)
+        return df.groupBy(*[key.alias(d) for d, key in keys.items()]).agg(*[m.expr().alias(m.name) for m in found])
+
+    def _filtered(self, dims, where, rows, dates) -> DataFrame:
         df = self.rows(dims) if rows is None else rows
-        if where is not None:
-            df = df.where(where)
-        keys = [self.dimensions[d].expr().alias(d) for d in dims]
-        aggs = [self.resolve_measure(m).expr().alias(self.resolve_measure(m).name) for m in measures]
-        return df.groupBy(*keys).agg(*aggs)
+        for condition in (where, D.days_between(*dates) if dates else None):
+            df = df if condition is None else df.where(condition)
+        return df.withColumn("orders", F.lit(1))
+
+    def daily(
+        self,
+        dims: Sequence[str],
+        where: Column | None = None,
+        rows: DataFrame | None = None,
+        dates: tuple[datetime.date, datetime.date] | None = None,
+    ) -> DataFrame:
+        """One row per day and ``dims`` (none of them of the date), from which any measure can be
+        computed at a coarser grain: ``date_key``, the sums that measures are built from, and the
+        gross revenue of the calendar day before, null if that day has no rows."""
+        wider = (dates[0] - datetime.timedelta(days=1), dates[1]) if dates else None
+        df = self._filtered(dims, where, rows, wider)
+        days = df.groupBy(*[self.dimensions[d].expr().alias(d) for d in dims], "date_key").agg(*[F.sum(c).alias(c) for c in SUMMED])
+        days = _with_previous_day(days.withColumn("date", D.date_from_key("date_key")), dims, "gross_revenue_usd").drop("date")
+        return days.where(D.days_between(*dates)) if dates else days
 
     def previous_day(
         self,
@@ -146,14 +202,7 @@ class MetricModel:
         """
         name = self.resolve_measure(measure).name
         daily = self.query([*dims, "date"], [name], where)
-        if not dims:
-            # Chain-wide: join each day to the day before instead of a window without a
-            # partition key, so no step gathers all days into one task.
-            before = daily.select(F.date_add("date", 1).alias("date"), F.col(name).alias(f"{name}_previous_day"))
-            return daily.join(before, "date", "left")
-        w = Window.partitionBy(*dims).orderBy(F.unix_date("date")).rangeBetween(-1, -1)
-        # Rows without a date have no day before; the frame would give them their own total.
-        return daily.withColumn(f"{name}_previous_day", F.when(F.col("date").isNotNull(), F.sum(name).over(w)))
+        return _with_previous_day(daily, dims, name)
 
     def semiadditive_last(
         self,
@@ -175,3 +224,14 @@ class MetricModel:
             F.max_by(F.struct(F.col(prev).alias("v")), F.col("date"))["v"].alias(prev),
         )
         return out.withColumn(f"{prev}_diff", F.col(name) - F.col(prev))
+
+
+def _with_previous_day(daily: DataFrame, dims: Sequence[str], name: str) -> DataFrame:
+    if not dims:
+        # Chain-wide: join each day to the day before instead of a window without a
+        # partition key, so no step gathers all days into one task.
+        before = daily.select(F.date_add("date", 1).alias("date"), F.col(name).alias(f"{name}_previous_day"))
+        return daily.join(before, "date", "left")
+    w = Window.partitionBy(*dims).orderBy(F.unix_date("date")).rangeBetween(-1, -1)
+    # Rows without a date have no day before; the frame would give them their own total.
+    return daily.withColumn(f"{name}_previous_day", F.when(F.col("date").isNotNull(), F.sum(name).over(w)))

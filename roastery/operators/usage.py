@@ -39,6 +39,15 @@ def hourly(log: DataFrame, endpoint: str) -> DataFrame:
     )
 
 
+def _with_prices(requests: DataFrame, prices: DataFrame) -> tuple[DataFrame, Column]:
+    """Requests with their endpoint's prices (broadcast: one row per model), and what each costs."""
+    cost = (
+        F.coalesce(F.col("input_token_count"), F.lit(0)) * F.coalesce(F.col("in_price"), F.lit(0.0))
+        + F.coalesce(F.col("output_token_count"), F.lit(0)) * F.coalesce(F.col("out_price"), F.lit(0.0))
+    ) / F.lit(1e6)
+    return requests.join(F.broadcast(prices), "endpoint_name", "left"), cost
+
+
 def summary(log: DataFrame, prices: DataFrame, as_of: str, days: int = 7) -> DataFrame:
     """Per user (requester lower-cased) over the last ``days`` days up to ``as_of``:
     calls, tokens, mean latency and cost from the price list (broadcast join)."""
@@ -46,11 +55,7 @@ def summary(log: DataFrame, prices: DataFrame, as_of: str, days: int = 7) -> Dat
     # Bounds on the stored time itself reach the scan; copies are identical, so filtering first is safe.
     since, until = F.date_sub(end, days - 1).cast("timestamp"), F.date_add(end, 1).cast("timestamp")
     r = distinct_requests(log.where((F.col("request_time") >= since) & (F.col("request_time") < until)))
-    r = r.join(F.broadcast(prices), "endpoint_name", "left")
-    cost = (
-        F.coalesce(F.col("input_token_count"), F.lit(0)) * F.coalesce(F.col("in_price"), F.lit(0.0))
-        + F.coalesce(F.col("output_token_count"), F.lit(0)) * F.coalesce(F.col("out_price"), F.lit(0.0))
-    ) / F.lit(1e6)
+    r, cost = _with_prices(r, prices)
     return r.groupBy(F.lower("requester").alias("requester")).agg(
         F.count(F.lit(1)).alias("calls"),
         F.coalesce(F.sum("input_token_count"), F.lit(0)).cast("bigint").alias("input_tokens"),
@@ -60,6 +65,40 @@ def summary(log: DataFrame, prices: DataFrame, as_of: str, days: int = 7) -> Dat
     )
 
 
+def monthly_bill(log: DataFrame, prices: DataFrame) -> DataFrame:
+    """Calls, tokens, mean latency and cost per UTC month by user, by model, by tag and in total, with
+    each one's share of the month's cost. A missing tag is a member of its own.
+
+    Requests are summed once for each combination that occurs; the four groupings then share these few
+    rows, so the log is read and shuffled once.
+    """
+    r, cost = _with_prices(distinct_requests(log), prices)
+    members = {"user": F.lower("requester"), "model": F.col("endpoint_name"), "tag": F.col("tag")}
+    sums = r.groupBy(F.trunc("request_time", "month").alias("month"), *[c.alias(name) for name, c in members.items()]).agg(
+        F.count("*").alias("calls"),
+        F.sum("input_token_count").alias("input_tokens"),
+        F.sum("output_token_count").alias("output_tokens"),
+        F.sum("latency_ms").alias("latency"),
+        F.count("latency_ms").alias("timed"),
+        F.sum(cost).alias("cost_usd"),
+    )
+    grouped = sums.groupingSets([["month", name] for name in members] + [["month"]], "month", *members).agg(
+        *[F.struct(*[F.grouping(name).alias(name) for name in members]).alias("summed")],
+        F.sum("calls").alias("calls"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("input_tokens", "output_tokens")],
+        F.try_divide(F.sum("latency"), F.sum("timed")).alias("avg_latency_ms"),
+        F.sum("cost_usd").alias("cost_usd"),
+    )
+    dimension, member = F.lit("total"), F.lit(None).cast("string")
+    for name in members:
+        own = F.col("summed")[name] == 0
+        dimension, member = F.when(own, name).otherwise(dimension), F.when(own, F.col(name)).otherwise(member)
+    month_cost = F.max(F.when(F.col("dimension") == "total", F.col("cost_usd"))).over(Window.partitionBy("month"))
+    return grouped.select(
+        "month", dimension.alias("dimension"), member.alias("member"), "calls", "input_tokens", "output_tokens", "avg_latency_ms", "cost_usd"
+    ).withColumn("cost_share", F.try_divide("cost_usd", month_cost))
+
+
 def limit_audit(log: DataFrame, max_calls: int = 10, max_tokens: int = 20000) -> DataFrame:
     """Requests past a per-user hourly call limit or token budget, found after the fact.
 

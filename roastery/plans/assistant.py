@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roastery.operators import documents as docs
 from roastery.operators import judge as J
+from roastery.operators import retrieval
 from roastery.operators import text as T
 from roastery.operators import traces as TR
 from roastery.operators import usage as U
@@ -157,7 +158,7 @@ def retrieve_documents(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
     """The five most relevant fault reports per question by TF-IDF over report text."""
     f = Tables(spark, data_dir).fault_report_files
     raw = docs.raw_reports(docs.first_versions(f.where(docs.name_matches("path")))).where(F.col("raw_text").isNotNull())
-    return T.retrieve(_questions(spark, data_dir), raw.select("source_file", "raw_text"), k)
+    return retrieval.retrieve(_questions(spark, data_dir), retrieval.build_index(raw, k))
 
 
 def grounding_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,6 +202,29 @@ FROM r LEFT JOIN p USING (endpoint_name) GROUP BY 1
 """
 
 
+def usage_chargeback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly bill for model serving by user, by model and by tag, with shares of the month's cost."""
+    return U.monthly_bill(Tables(spark, data_dir).endpoint_usage, U.price_table(spark))
+
+
+USAGE_CHARGEBACK_SQL = """
+WITH p(endpoint_name, i, o) AS (VALUES ('chat-large-v2', 3.00, 15.00), ('chat-small-v1', 0.25, 1.25),
+       ('embed-text-v3', 0.10, 0.0), ('code-assist-v1', 1.00, 5.00), ('rerank-v1', 0.50, 0.0)),
+r AS (SELECT DISTINCT * FROM endpoint_usage),
+c AS (SELECT CAST(date_trunc('month', timezone('UTC', request_time)) AS DATE) AS month, lower(requester) AS requester, endpoint_name, tag,
+             input_token_count AS i_tokens, output_token_count AS o_tokens, latency_ms,
+             (COALESCE(input_token_count, 0) * COALESCE(p.i, 0) + COALESCE(output_token_count, 0) * COALESCE(p.o, 0)) / 1e6 AS cost
+      FROM r LEFT JOIN p USING (endpoint_name)),
+l AS (SELECT *, 'user' AS dimension, requester AS member FROM c UNION ALL SELECT *, 'model', endpoint_name FROM c
+      UNION ALL SELECT *, 'tag', tag FROM c UNION ALL SELECT *, 'total', NULL FROM c),
+g AS (SELECT month, dimension, member, COUNT(*) AS calls, CAST(COALESCE(SUM(i_tokens), 0) AS BIGINT) AS input_tokens,
+             CAST(COALESCE(SUM(o_tokens), 0) AS BIGINT) AS output_tokens, AVG(latency_ms) AS avg_latency_ms, SUM(cost) AS cost_usd
+      FROM l GROUP BY 1, 2, 3)
+SELECT g.*, g.cost_usd / NULLIF(t.cost_usd, 0) AS cost_share
+FROM g JOIN g t ON t.dimension = 'total' AND t.month IS NOT DISTINCT FROM g.month
+"""
+
+
 def usage_limit_audit(spark: SparkSession, data_dir: str, max_calls: int = 10, max_tokens: int = 20000) -> DataFrame:
     """Requests that went over a per-user hourly call limit or token budget."""
     return U.limit_audit(Tables(spark, data_dir).endpoint_usage, max_calls, max_tokens)

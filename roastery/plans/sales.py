@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roastery.functions import dates as D
@@ -91,12 +91,6 @@ GROUP BY 1, 2 ORDER BY 1, 2
 """
 
 
-def days_between(first: date, last: date) -> Column:
-    """Lines dated from ``first`` to ``last``; the bounds on the stored key itself reach the scan."""
-    key = F.col("date_key")
-    return key.between(int(f"{first:%Y%m%d}"), int(f"{last:%Y%m%d}")) & D.date_from_key("date_key").isNotNull()
-
-
 def parameter_filter(spark: SparkSession, data_dir: str, onlinesales: str = "false") -> DataFrame:
     """Gold fact rows of one channel (named parameter, default offline) with a valid date."""
     m = model(spark, data_dir)
@@ -117,7 +111,7 @@ def default_period(spark: SparkSession, data_dir: str, as_of: str = "2026-12-31"
     """Gold fact rows of the last ``days`` calendar days up to ``as_of`` (inclusive)."""
     m = model(spark, data_dir)
     end = date.fromisoformat(as_of)
-    return m.rows().where(days_between(end - timedelta(days=days - 1), end)).select(*star.GOLD_FACT_COLUMNS)
+    return m.rows().where(D.days_between(end - timedelta(days=days - 1), end)).select(*star.GOLD_FACT_COLUMNS)
 
 
 GOLD_ROWS_LAST_30_DAYS_SQL = METRIC_ROWS_SQL + """
@@ -198,7 +192,7 @@ def profit_by_month(spark: SparkSession, data_dir: str, year: int = 2023, fiscal
     """Profit per calendar month of one fiscal (June-May) or calendar year, in period order."""
     m = model(spark, data_dir)
     start, end = (date(year - 1, 6, 1), date(year, 5, 31)) if fiscal else (date(year, 1, 1), date(year, 12, 31))
-    out = m.query(["date_month"], ["total_profit_usd"], where=days_between(start, end))
+    out = m.query(["date_month"], ["total_profit_usd"], where=D.days_between(start, end))
     first_month = 6 if fiscal else 1
     return out.select(
         F.lit(year).cast("int").alias("fiscal_year"),
@@ -248,7 +242,7 @@ def top_store(spark: SparkSession, data_dir: str, fiscal_year: int = 2025, k: in
     m = model(spark, data_dir)
     per = m.query(
         ["store_key"], ["total_gross_revenue_usd"],
-        where=days_between(date(fiscal_year - 1, 6, 1), date(fiscal_year, 5, 31)),
+        where=D.days_between(date(fiscal_year - 1, 6, 1), date(fiscal_year, 5, 31)),
     )
     top = per.orderBy(F.col("total_gross_revenue_usd").desc_nulls_last(), "store_key").limit(k)
     return top.select(
@@ -342,6 +336,69 @@ FROM per
 """
 
 
+#: Measures of the report, in its order.
+REPORTED = [*ADDITIVE_MEASURES, "total_gross_revenue_usd_previous_day", "total_gross_revenue_usd_previous_day_diff"]
+
+
+def metric_report(spark: SparkSession, data_dir: str, fiscal_year: int = 2026) -> DataFrame:
+    """Eight measures of the offline stores by product category, for each day, month and the whole
+    fiscal year, with the text to show for each.
+
+    The lines are read and summed by day once; every day then counts towards its three periods.
+    """
+    m = model(spark, data_dir)
+    rows = m.rows(["product_category"]).where(~F.col("is_online"))
+    first = date(fiscal_year - 1, 6, 1)
+    daily = m.daily(["product_category"], rows=rows, dates=(first, date(fiscal_year, 5, 31)))
+    day = D.date_from_key("date_key")
+    starts = {"day": day, "month": F.trunc(day, "month"), "fiscal_year": F.lit(first)}
+    periods = F.array(*[F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()])
+    measures = [m.resolve_measure(name) for name in REPORTED]
+    totals = (
+        daily.withColumn("period", F.explode(periods))
+        .groupBy("product_category", "period.grain", "period.period_start")
+        .agg(*[measure.expr().alias(measure.name) for measure in measures])
+    )
+    shown = F.array(
+        *[
+            F.struct(F.lit(x.name).alias("measure"), F.col(x.name).cast("double").alias("value"), x.shown().alias("display"))
+            for x in measures
+        ]
+    )
+    return totals.select("product_category", "grain", "period_start", F.inline(shown))
+
+
+#: The report without its texts: sums that differ in the last digit may round to either neighbour.
+METRIC_REPORT_VALUES_SQL = METRIC_ROWS_SQL + """
+, daily AS (SELECT product_category, d, COUNT(*) AS orders, SUM(quantity_sold) AS quantity, SUM(gross) AS gross, SUM(net) AS net,
+                   SUM(cost) AS cost, SUM(vat) AS vat
+            FROM m WHERE NOT is_online AND d IS NOT NULL GROUP BY 1, 2),
+looked AS (SELECT a.*, b.gross AS before FROM daily a
+           LEFT JOIN daily b ON b.product_category IS NOT DISTINCT FROM a.product_category AND b.d = a.d - INTERVAL 1 DAY
+           WHERE a.d BETWEEN DATE '2025-06-01' AND DATE '2026-05-31'),
+periods AS (SELECT *, 'day' AS grain, d AS period_start FROM looked
+            UNION ALL SELECT *, 'month', CAST(date_trunc('month', d) AS DATE) FROM looked
+            UNION ALL SELECT *, 'fiscal_year', DATE '2025-06-01' FROM looked),
+lasts AS (SELECT product_category, grain, period_start, max(d) AS d FROM periods GROUP BY 1, 2, 3),
+totals AS (
+  SELECT p.product_category, p.grain, p.period_start, SUM(orders) AS orders, SUM(quantity) AS quantity, SUM(gross) AS gross,
+         SUM(net) AS net, SUM(cost) AS cost, SUM(gross) - SUM(cost) - SUM(vat) AS profit,
+         max(CASE WHEN p.d = l.d THEN before END) AS before
+  FROM periods p JOIN lasts l ON l.product_category IS NOT DISTINCT FROM p.product_category AND l.grain = p.grain AND l.period_start = p.period_start
+  GROUP BY 1, 2, 3)
+SELECT product_category, grain, period_start, unnest([
+  {'measure': 'total_orders', 'value': CAST(orders AS DOUBLE)},
+  {'measure': 'total_quantity_sold', 'value': CAST(quantity AS DOUBLE)},
+  {'measure': 'total_gross_revenue_usd', 'value': gross},
+  {'measure': 'total_net_revenue_usd', 'value': net},
+  {'measure': 'total_cost_of_goods_usd', 'value': cost},
+  {'measure': 'total_profit_usd', 'value': profit},
+  {'measure': 'total_gross_revenue_usd_previous_day', 'value': before},
+  {'measure': 'total_gross_revenue_usd_previous_day_diff', 'value': gross - before}
+], recursive := true) FROM totals
+"""
+
+
 def loyalty_segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and gross revenue by fiscal year and customer loyalty segment (null segment kept)."""
     out = model(spark, data_dir).query(

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 import pytest
@@ -111,6 +112,15 @@ def test_previous_day_gap_is_not_bridged(spark):
                                   "is_online boolean, tax_rate double, latitude double, longitude double")
     out = MetricModel(fact, product, store).previous_day(["store_key"]).orderBy("date").collect()
     assert [r.total_gross_revenue_usd_previous_day for r in out] == [None, 1.0, None]
+    ask = lambda dims, **filters: MetricModel(fact, product, store).query(
+        dims, ["orders", "total_gross_revenue_usd_previous_day", "total_gross_revenue_usd_previous_day_diff"], **filters
+    ).sort(F.lit(1), *dims).collect()
+    assert [tuple(r) for r in ask(["date_day", "store_key"])] == [(1, 1, 1, None, None), (2, 1, 1, 1.0, 1.0), (4, 1, 1, None, None)]
+    assert [tuple(r) for r in ask(["date_month"])] == [(1, 3, None, None)]
+    second = (dt.date(2024, 1, 2), dt.date(2024, 1, 3))
+    assert [tuple(r) for r in ask(["date_year", "store_city"], dates=second)] == [(2024, "x", 1, 1.0, 1.0)]
+    assert [tuple(r) for r in ask([], dates=second)] == [(1, 1.0, 1.0)]
+    assert ask(["store_key"], where=F.col("store_key") == 2) == []
     month = MetricModel(fact, product, store).semiadditive_last(
         ["store_key"], {"month": lambda d: F.month(d)}
     ).first()
@@ -229,3 +239,15 @@ def test_adjust_series_takes_each_stores_own_parameters(spark):
     same_seed = series.adjust_series(days, store, holidays, factor_names=names).collect()
     default = {r.store_key: r.random_factor for r in same_seed}
     assert got[1].random_factor == default[1] and got[3].random_factor == default[3] and got[2].random_factor != default[2]
+
+
+def test_report_shows_each_measure_in_its_format(spark, small_dir):
+    # Orders have no decimals, quantities are written in full, money has two decimals.
+    patterns = {"total_orders": r"\d{1,3}[KMB]?", "total_quantity_sold": r"-?\d+"}
+    rows = sales.metric_report(spark, small_dir).collect()
+    assert {r.measure for r in rows} == set(sales.REPORTED) and {r.grain for r in rows} == {"day", "month", "fiscal_year"}
+    for r in rows:
+        if r.value is None:
+            assert r.display is None
+        else:
+            assert re.fullmatch(patterns.get(r.measure, r"-?\$\d+\.\d\d[KMB]?"), r.display), r

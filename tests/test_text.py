@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from roastery.operators import documents as docs
+from roastery.operators import retrieval
 from roastery.operators import text as T
 from roastery.plans import assistant
 
@@ -119,6 +122,38 @@ def test_retrieve_matches_python(spark, sf_dir):
     assert checked > 0
 
 
+@pytest.mark.parametrize("k", [1, 4])
+def test_bounded_retrieval_finds_what_scoring_all_pairs_finds(spark, k):
+    # Made-up reports: common words in nearly all of them, rare ones in few; some are equal.
+    draw = random.Random(3)
+    common, rare = ["the", "pump", "was", "at"], [f"w{i}" for i in range(80)]
+    texts = {f"f{n:03}": " ".join(draw.choices(common, k=draw.randint(0, 40)) + draw.choices(rare, k=3)) for n in range(300)}
+    texts |= {"a1": "w1 w1 leak", "a2": "leak w1 w1", "none": None, "empty": ""}
+    questions = [(n, " ".join(draw.sample(common, 3) + draw.sample(rare, n % 3))) for n in range(60)]
+    questions += [(90, None), (91, ""), (92, "unseen"), (93, "leak"), (94, "Leak, LEAK w1")]
+    reports = spark.createDataFrame(list(texts.items()), "source_file string, raw_text string")
+    index = retrieval.build_index(reports, k)
+    asked = spark.createDataFrame(questions, "span_id long, question string")
+    got = {}
+    for r in retrieval.retrieve(asked, index).collect():
+        got.setdefault(r.span_id, []).append((r.rank, r.source_file, r.score))
+    counts = {f: Counter((t or "").split()) for f, t in texts.items()}
+    held = Counter(t for c in counts.values() for t in c)
+    for n, question in questions:
+        wanted = set((question or "").lower().replace(",", "").split())
+        scores = {f: math.fsum(c[t] * math.log(len(texts) / held[t]) for t in wanted & c.keys()) for f, c in counts.items()}
+        best = sorted(((-round(s, 9), f) for f, s in scores.items() if s > 0))[:k]
+        assert [(f, round(s, 9)) for _, f, s in sorted(got.get(n, []))] == [(f, -s) for s, f in best], question
+    terms = asked.select(F.col("span_id").alias("question"), F.explode(T.tokens("question")).alias("term")).distinct()
+    assert retrieval.candidates(terms, index).count() < 0.4 * terms.join(index.weights, "term").select("question", "source_file").distinct().count()
+
+
+def test_retrieval_from_no_documents(spark):
+    none = spark.createDataFrame([], "source_file string, raw_text string")
+    asked = spark.createDataFrame([(1, "pump")], "span_id long, question string")
+    assert retrieval.retrieve(asked, retrieval.build_index(none)).count() == 0
+
+
 FAULT_RE = re.compile(r"(?<![^\W_])[A-Z]-\d{2}(?![^\W_])")
 PART_RE = re.compile(r"[A-Z]{3}-[A-Za-z0-9]+-[A-Z]+-\d{3}")
 
