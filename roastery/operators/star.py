@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from roastery.functions import dates as D
 from roastery.operators.joins import join_dimension
 
+#: Columns that a gold row takes from its sales line.
+LINE_COLUMNS = ["date_key", "store_key", "product_key", "customer_key", "quantity_sold"]
+
 #: Columns of the gold sales fact, in order.
 GOLD_FACT_COLUMNS = [
     "date_key", "store_key", "product_key", "customer_key", "quantity_sold",

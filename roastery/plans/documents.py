@@ -41,36 +41,34 @@ def parse_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.layout_elements(current_report_files(spark, data_dir))
 
 
-def fault_report_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream new report files into the raw report table, then restart once to show a
-    rerun reads nothing new; returns the raw table."""
-    tables = pipeline.ReportTables(new_run_dir(spark, "fault_report_raw_ingest"))
-    for _ in range(2):
-        pipeline.ingest_raw(landed_stream(spark, data_dir, "fault_report_files"), tables)
+def fault_report_raw_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Stream new report files into the raw report table and return it.
+
+    All three stream jobs continue from what an earlier call stored in the folder ``target``; without
+    one they start in a fresh folder.
+    """
+    tables = pipeline.ReportTables(target or new_run_dir(spark, "fault_report_raw_ingest"))
+    pipeline.ingest_raw(landed_stream(spark, data_dir, "fault_report_files"), tables)
     return pipeline.read_raw(spark, tables).select("source_file", "raw_text", "ingested_at")
 
 
-def fault_report_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def fault_report_extract(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Raw report rows to the structured report table (seven named fields per file)."""
-    tables = pipeline.ReportTables(new_run_dir(spark, "fault_report_extract"))
-    pipeline.ingest_raw(landed_stream(spark, data_dir, "fault_report_files"), tables)
-    pipeline.extract_structured(spark, tables)
-    return pipeline.read_structured(spark, tables)
+    return fault_report_incremental(spark, data_dir, target)
 
 
-def fault_report_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both chained streams, run twice with a stop between; each file is parsed once."""
-    tables = pipeline.ReportTables(new_run_dir(spark, "fault_report_incremental"))
-    for _ in range(2):
-        out = pipeline.run_incremental(spark, landed_stream(spark, data_dir, "fault_report_files"), tables)
-    return out
+def fault_report_incremental(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Both chained streams over the files that have landed since the last run."""
+    tables = pipeline.ReportTables(target or new_run_dir(spark, "fault_report_incremental"))
+    return pipeline.run_incremental(spark, landed_stream(spark, data_dir, "fault_report_files"), tables)
 
 
-def fault_report_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild raw and structured tables from the files as they are now, in a new location
-    (earlier tables and stream progress are left behind, not read)."""
-    tables = pipeline.ReportTables(new_run_dir(spark, "fault_report_full_refresh"))
-    return pipeline.full_refresh(spark, _files(spark, data_dir), tables)
+def fault_report_full_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Rebuild raw and structured tables from the files as they are now; readers of the warehouse in
+    ``target`` keep its earlier tables until the new ones are complete."""
+    warehouse = pipeline.ReportWarehouse(target or new_run_dir(spark, "fault_report_full_refresh"))
+    tables = warehouse.rebuild(spark, landed_stream(spark, data_dir, "fault_report_files"))
+    return pipeline.read_structured(spark, tables)
 
 
 def extraction_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,6 +48,18 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in a folder; none if it doesn't exist."""
+    p, fs = _fs_path(spark, path)
+    return [entry.getPath().getName() for entry in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which is there at once or not at all; fails if it exists."""
+    p, fs = _fs_path(spark, path)
+    fs.create(p, False).close()
+
+
 def landed_stream(
     spark: SparkSession,
     data_dir: str,

@@ -11,12 +11,15 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from compare import assert_same_rows, rows_of_spark
 from roastery.operators import maintenance as M
 from roastery.operators import orders as O
+from roastery.operators import star
 from roastery.operators import traces as TR
 from roastery.operators.metrics import MetricModel
 from roastery.plans import assistant, sales
 from roastery.sources import writers
+from roastery.sources.gold_fact import GoldFact
 from roastery.sources.schemas import FAULT_EVENTS, MACHINES
 from roastery.streaming.files import append_new_keys
 
@@ -251,3 +254,26 @@ def test_report_shows_each_measure_in_its_format(spark, small_dir):
             assert r.display is None
         else:
             assert re.fullmatch(patterns.get(r.measure, r"-?\$\d+\.\d\d[KMB]?"), r.display), r
+
+
+def test_gold_fact_follows_new_lines_and_corrections(spark, small_dir, monkeypatch):
+    t = {n: spark.read.parquet(f"{small_dir}/{n}.parquet") for n in ("fact_sales_raw", "dim_product", "dim_store")}
+    lines, product, store = t["fact_sales_raw"], t["dim_product"], t["dim_store"]
+    old, new = lines.where("landed_at < '2024-01-01'"), lines.where("landed_at >= '2024-01-01'")
+    gold = GoldFact(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    same = lambda got, *dims: assert_same_rows(rows_of_spark(got), rows_of_spark(star.gold_fact(*dims)))
+    same(gold.refresh(old, old.limit(0), product, store), old, product, store)
+    # Unreadable earlier lines show that new lines don't cause them to be read.
+    unreadable = old.withColumn("quantity_sold", F.raise_error(F.lit("read")).cast("int"))
+    same(gold.refresh(new, unreadable, product, store), lines, product, store)
+    first_two = gold.layers(spark)
+    dearer = product.withColumn("list_price_usd", F.when(F.col("product_key") < 5, 9.5).otherwise(F.col("list_price_usd")))
+    fewer = store.where("store_key <> 3")
+    same(gold.refresh(lines.limit(0), lines, dearer, fewer), lines, dearer, fewer)
+    same(gold.refresh(lines.limit(0), lines, product, store), lines, product, store)
+    same(gold.read(spark, first_two), lines, product, store)
+    with monkeypatch.context() as patched:  # a refresh that fails half-way changes nothing for readers
+        patched.setattr("roastery.sources.gold_fact.create_marker", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            gold.refresh(lines, lines, dearer, store)
+    same(gold.read(spark), lines, product, store)

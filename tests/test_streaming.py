@@ -3,16 +3,18 @@ replayed input adds nothing."""
 
 from __future__ import annotations
 
-import os
+import datetime as dt
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of_spark
 from roastery.operators import maintenance as M
 from roastery.operators import star
 from roastery.operators.orders import orders_from_requests
+from roastery.plans import documents
 from roastery.streaming import documents as pipeline
 from roastery.streaming import events, sales
 from roastery.streaming.files import landed_stream
@@ -129,8 +131,6 @@ def test_streams_that_lost_their_checkpoint_add_nothing(spark, small_dir):
 
 def test_report_pipeline_new_file_and_rewrite(spark):
     # Made-up report files for the test.
-    import datetime as dt
-
     land = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     schema = "path string, modification_time timestamp, length bigint, content binary"
     t0 = dt.datetime(2026, 1, 1)
@@ -150,11 +150,45 @@ def test_report_pipeline_new_file_and_rewrite(spark):
     assert third.count() == 2
     raw = pipeline.read_raw(spark, tables)
     assert raw.count() == 2
-    files = spark.read.parquet(f"{land}/fault_report_files.parquet").drop("piece")
-    fresh = pipeline.ReportTables(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    full = pipeline.full_refresh(spark, files, fresh)
-    assert sorted((r.source_file, r.machine_id) for r in full.collect()) == [("a.pdf", "A2"), ("c.pdf", "C1")]
-    assert os.path.isdir(tables.raw)
+
+
+def test_warehouse_names_finished_tables_only_and_carries_on_after_a_rebuild(spark, monkeypatch):
+    # Made-up report files for the test.
+    land = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    warehouse = pipeline.ReportWarehouse(root)
+
+    def put(piece, *files):
+        rows = [(path, dt.datetime(2026, 1, day), len(text), bytearray(text.encode())) for path, day, text in files]
+        spark.createDataFrame(rows, pipeline.LISTING_SCHEMA).coalesce(1).write.parquet(f"{land}/fault_report_files.parquet/piece={piece}")
+
+    listing = lambda: landed_stream(spark, land, "fault_report_files")
+    stored = lambda: sorted((r.path, r.machine_id, r.run) for r in pipeline.structured_rows(spark, warehouse.current(spark)).collect())
+    assert warehouse.current(spark) is None
+    put(0, ("/a.pdf", 3, "Machine ID: A3"), ("/a.pdf", 1, "Machine ID: A1"), ("/b.txt", 1, "Machine ID: B"))
+    warehouse.update(spark, listing(), run=1)
+    put(1, ("/a.pdf", 5, "Machine ID: A5"), ("/c.pdf", 5, "Machine ID: C5"))
+    warehouse.update(spark, listing(), run=2)
+    assert stored() == [("/a.pdf", "A1", 1), ("/c.pdf", "C5", 2)]
+    before = warehouse.current(spark)
+    with monkeypatch.context() as patched:  # a rebuild that fails half-way changes nothing for readers
+        patched.setattr(pipeline, "extract_structured", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            warehouse.rebuild(spark, listing(), run=3)
+    assert warehouse.current(spark) == before
+    warehouse.rebuild(spark, listing(), run=3)
+    assert warehouse.current(spark) != before and stored() == [("/a.pdf", "A5", 3), ("/c.pdf", "C5", 3)]
+    put(2, ("/a.pdf", 9, "Machine ID: A9"), ("/d.pdf", 9, "Machine ID: D9"))
+    for run in (4, 5):
+        warehouse.update(spark, listing(), run)
+        assert stored() == [("/a.pdf", "A5", 3), ("/c.pdf", "C5", 3), ("/d.pdf", "D9", 4)]
+
+
+def test_report_jobs_continue_in_their_target(spark, small_dir):
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = rows_of_spark(documents.fault_report_incremental(spark, small_dir, target))
+    assert first and same_bag(rows_of_spark(documents.fault_report_incremental(spark, small_dir, target)), first)
+    assert same_bag([r[:-1] for r in first], [r[:-1] for r in rows_of_spark(documents.structured_reports(spark, small_dir))])
 
 
 def test_gold_from_silver_matches_direct_build(spark, small_dir):
