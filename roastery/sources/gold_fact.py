@@ -76,7 +76,7 @@ class GoldFact:
         if self.layers(spark) and not changed.isEmpty():
             lines = lines.unionByName(_lines_of(earlier_lines, changed).select(*star.LINE_COLUMNS))
         gold = star.gold_fact(lines, product, store).select(*[F.col(f.name).cast(f.dataType) for f in ROWS])
-        writers.clustered_write(gold, self._path("rows", layer), ["store_key", "date_key"])
+        writers.clustered_write(gold, self._path("rows", layer), ["store_key", "date_key"], along_curve=True)
         writers.write_table(product.select(*PRODUCT.names), self._path("product", layer))
         writers.write_table(store.select(*STORE.names), self._path("store", layer))
         create_marker(spark, f"{self.root}/finished/{layer}")

@@ -6,9 +6,13 @@ funnels rows into one task (``coalesce(1)``), and only when asked for.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import posixpath
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,18 +41,64 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def clustered_write(df: DataFrame, path: str, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
+def curve_position(df: DataFrame, keys: Sequence[str], bits: int = 5) -> Column:
+    """Place of a row on a Z-shaped curve through all ``keys`` (numbers or dates), so that rows that are
+    near on the curve are near in each key.
+
+    Each key is cut into 2^bits parts with about equally many rows, by one pass over ``df`` that returns
+    only the cuts; the bits of the parts are then interleaved. Nulls are in the first part.
+    """
+    shares = [n / 2**bits for n in range(1, 2**bits)]
+    cuts = df.agg(*[F.percentile_approx(key, shares).alias(key) for key in keys]).first()
+    place = F.lit(0)
+    for nth, key in enumerate(keys):
+        above = [F.coalesce(F.col(key) > cut, F.lit(False)).cast("int") for cut in dict.fromkeys(cuts[key] or [])]
+        part = reduce(Column.__add__, above, F.lit(0))
+        for bit in range(bits):
+            place = place + F.shiftleft(F.shiftright(part, bit).bitwiseAND(1), bit * len(keys) + len(keys) - 1 - nth)
+    return place
+
+
+def clustered_write(
+    df: DataFrame, path: str, keys: Sequence[str], partitions: int | None = None, along_curve: bool = False
+) -> DataFrame:
     """Store rows with nearby keys together so scans can skip files by min/max statistics.
 
+    Rows are ordered by the first key, then the next; a filter on the first skips most files. With
+    ``along_curve`` they follow :func:`curve_position`, and a filter on any of the keys does.
+
     Range partitioning samples the keys to cut balanced ranges; a hot key value is split
     across ranges by the sort on the remaining keys. The session's shuffle settings give the
     number of ranges unless ``partitions`` does. Returns the stored rows.
     """
-    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
-    out = ranged.sortWithinPartitions(*keys)
+    order = [curve_position(df, keys), *keys] if along_curve else list(keys)
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    out = ranged.sortWithinPartitions(*order)
     return materialize(out, path)
 
 
+def write_files(files: DataFrame, root: str) -> None:
+    """Write the ``content`` of each row as a file of its own, at its ``path`` below the folder ``root``.
+
+    ``root`` is a shared folder or the address of a store that Arrow can write to. The tasks write the
+    files. Each gets its name once it is complete and replaces an earlier file of that name, so readers
+    never see part of a file, and a repeated task leaves no second copy. Paths must be distinct.
+    """
+
+    def write(rows: Iterator[Row]) -> None:
+        store, folder = fs.FileSystem.from_uri(root)
+        attempt = TaskContext.get().taskAttemptId()
+        for row in rows:
+            target = posixpath.join(folder, row.path.lstrip("/"))
+            store.create_dir(posixpath.dirname(target), recursive=True)
+            unfinished = f"{target}.{attempt}.unfinished"
+            with store.open_output_stream(unfinished) as out:
+                out.write(bytes(row.content or b""))
+            store.move(unfinished, target)
+
+    files.select("path", "content").foreachPartition(write)
+
+
 def partitioned_write(df: DataFrame, path: str, keys: Sequence[str], mode: str = "overwrite") -> DataFrame:
     """Write one folder per key value and return the dataset read back (keys restored
     from the folder names under the declared types).

@@ -277,3 +277,23 @@ def test_gold_fact_follows_new_lines_and_corrections(spark, small_dir, monkeypat
         with pytest.raises(ZeroDivisionError):
             gold.refresh(lines, lines, dearer, store)
     same(gold.read(spark), lines, product, store)
+
+
+def test_rows_along_a_curve_are_near_in_each_key(spark, tmp_path):
+    rows = spark.range(40_000).select((F.col("id") % 200).alias("a"), F.expr("date_add(DATE '2020-01-01', int(id / 200))").alias("b"))
+    rows = rows.unionByName(spark.createDataFrame([(None, None)], rows.schema))
+    stored = writers.clustered_write(rows, str(tmp_path / "t"), ["a", "b"], partitions=16, along_curve=True)
+    assert stored.count() == 40_001
+    files = stored.groupBy(F.input_file_name()).agg(*[f(c).alias(f"{n}_{c}") for c in "ab" for n, f in (("min", F.min), ("max", F.max))])
+    for key, value in (("a", "100"), ("b", "DATE '2020-04-10'")):
+        assert files.where(f"{value} BETWEEN min_{key} AND max_{key}").count() <= 8 < files.count()
+
+
+def test_files_are_written_by_tasks_and_replaced_whole(spark, tmp_path):
+    # Made-up file contents.
+    schema = "path string, content binary"
+    files = [("/in/a.pdf", bytearray(b"one")), ("b.pdf", None), ("in/deep/c.txt", bytearray(b"\xff\x00"))]
+    writers.write_files(spark.createDataFrame(files, schema), str(tmp_path))
+    writers.write_files(spark.createDataFrame([("in/a.pdf", bytearray(b"two"))], schema), f"file://{tmp_path}")
+    found = {str(p.relative_to(tmp_path)): p.read_bytes() for p in tmp_path.rglob("*") if p.is_file()}
+    assert found == {"in/a.pdf": b"two", "b.pdf": b"", "in/deep/c.txt": b"\xff\x00"}
