@@ -16,7 +16,12 @@ from roastery.llm.common import stored, utf8_texts
 
 #: Labelled texts of each class that the model is fitted on; each is read whole.
 SAMPLE_TEXTS = 2000
-#: A window is one word, written so often that its own cost outweighs the frame's.
+#: A window is the beginning of one word. All have the same length in bytes, so that a match in part
+#: saves less than any whole one; shorter words are filled with spaces.
+STEM = 5
+#: After each letter stands a sign for its place, so that letters match in the same place only.
+PLACES = bytes(range(1, 1 + STEM))
+#: A window is written so often that its own cost outweighs the frame's.
 REPEATS = 3
 PADDING = b" " * 8
 #: Levels of the share of hits: none, then by powers of two of hits in a thousand words.
@@ -24,6 +29,8 @@ LEVELS = 7
 #: Words added to a text's own, so that one hit in a very short text is not a high share.
 PRIOR_WORDS = 100
 REMEMBERED_WORDS = 400_000
+#: Toxic texts hold a word of the toxic dictionary so many times as often as ordinary ones.
+LEAST_RATIO = 6
 
 MARKS = b".,;:!?()[]{}'\"*_-"
 
@@ -41,7 +48,6 @@ class ToxicityModel:
         return Savings(self)
 
 
-
 class Savings(dict):
     """Bytes by which the toxic dictionary compresses a word better than the ordinary one."""
 
@@ -52,7 +58,7 @@ class Savings(dict):
     def __missing__(self, word: bytes) -> int:
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        window = (b" " + word.strip(MARKS)) * REPEATS + PADDING
+        window = (b" " + placed(stem(word.strip(MARKS)))) * REPEATS + PADDING
         saved = self[word] = len(self.ordinary.compress(window)) - len(self.toxic.compress(window))
         return saved
 
@@ -71,6 +77,15 @@ def words(text: bytes) -> list[bytes]:
     return text.lower().split()
 
 
+def stem(word: bytes) -> bytes:
+    """The word's beginning."""
+    return word[:STEM].ljust(STEM)
+
+
+def placed(beginning: bytes) -> bytes:
+    return b"".join(bytes(pair) for pair in zip(beginning, PLACES))
+
+
 def level(hits: int, n_words: int) -> int:
     """How dense the hits are in a text of so many words."""
     return 0 if not hits else min(LEVELS - 1, 1 + int(math.log2(1 + 1000 * hits / (n_words + PRIOR_WORDS))))
@@ -84,32 +99,26 @@ def telling_stems(toxic: list[list[bytes]], ordinary: list[list[bytes]], per_tex
     """
     texts: dict[bytes, set[int]] = {}
     for i, own in enumerate(toxic):
-        for word in set(own):
-            for n in range(4, min(len(word), 14) + 1):
-                texts.setdefault(word[:n], set()).add(i)
+        for beginning in set(map(stem, own)):
+            texts.setdefault(beginning, set()).add(i)
     least = max(3, len(toxic) // 50)
-    texts = {stem: found for stem, found in texts.items() if len(found) >= least}
-    counts: list[Counter[bytes]] = [Counter(), Counter()]
-    for count, group in zip(counts, (toxic, ordinary)):
-        for word, n in Counter(word for own in group for word in own).items():
-            for k in range(4, min(len(word), 14) + 1):
-                if word[:k] in texts:
-                    count[word[:k]] += n
+    texts = {beginning: found for beginning, found in texts.items() if len(found) >= least}
+    counts = [Counter(beginning for own in group for beginning in map(stem, own) if beginning in texts) for group in (toxic, ordinary)]
     weight = {}
-    for stem, found in texts.items():
-        ratio = (counts[0][stem] / len(toxic)) / ((counts[1][stem] + 0.5) / max(1, len(ordinary)))
-        if ratio > 15 and len(found) * math.log(ratio) > 20:
-            weight[stem] = math.log(ratio)
+    for beginning, found in texts.items():
+        ratio = (counts[0][beginning] / len(toxic)) / ((counts[1][beginning] + 0.5) / max(1, len(ordinary)))
+        if ratio > LEAST_RATIO and len(found) * math.log(ratio) > 20:
+            weight[beginning] = math.log(ratio)
     missing, chosen = [per_text] * len(toxic), []
     while weight and len(chosen) < most:
-        gain = {stem: w * sum(missing[i] > 0 for i in texts[stem]) for stem, w in weight.items()}
-        best = max(gain, key=lambda stem: (gain[stem], stem))
+        gain = {beginning: w * sum(missing[i] > 0 for i in texts[beginning]) for beginning, w in weight.items()}
+        best = max(gain, key=lambda beginning: (gain[beginning], beginning))
         if gain[best] < least * weight[best]:
             break
         chosen.append(best)
         for i in texts[best]:
             missing[i] -= 1
-        weight = {s: w for s, w in weight.items() if not s.startswith(best) and not best.startswith(s)}
+        del weight[best]
     return chosen
 
 
@@ -126,11 +135,11 @@ def fit(toxic: list[bytes], ordinary: list[bytes], toxic_share: float) -> Toxici
     stripped = lambda texts: [[w.strip(MARKS) for w in words(t)] for t in texts]
     stems = telling_stems(stripped(train_toxic), stripped(train_ordinary))
     # zstandard does not search the ends of a dictionary, and finds its last part cheapest.
-    content = PADDING + b" " + b" ".join(stems[::-1]) + b" " + 2 * PADDING
+    content = PADDING + b" " + b" ".join(map(placed, stems[::-1])) + b" " + 2 * PADDING
     model = ToxicityModel(content, _ordinary_content(train_ordinary, len(content)))
     savings = model.savings()
     best = -math.inf
-    for threshold in range(2, 9):
+    for threshold in range(3, 13):
         counts = [
             Counter(level(sum(savings[w] >= threshold for w in own), len(own)) for own in map(words, texts))
             for texts in (test_toxic, test_ordinary)
@@ -150,7 +159,7 @@ def fit(toxic: list[bytes], ordinary: list[bytes], toxic_share: float) -> Toxici
 
 def _ordinary_content(texts: list[bytes], size: int) -> bytes:
     """The most useful part of a dictionary trained on ordinary texts, as long as the toxic one."""
-    parts = [joined[i : i + 512] for t in texts for joined in [b" ".join(words(t))] for i in range(0, len(joined), 512)]
+    parts = [joined[i : i + 512] for t in texts for joined in [b" ".join(placed(stem(w.strip(MARKS))) for w in words(t))] for i in range(0, len(joined), 512)]
     try:
         trained = zstandard.train_dictionary(max(4096, 2 * size), parts).as_bytes()
     except zstandard.ZstdError:  # too few or too short texts to train on

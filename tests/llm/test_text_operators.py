@@ -108,7 +108,7 @@ def test_toxicity_finds_held_out_insults(spark):
     # Made-up words stand for insults and for ordinary text.
     draw = random.Random(4)
     plain = ["".join(draw.choices("abdeilnorst", k=draw.randint(3, 9))) for _ in range(900)]
-    insults = ["zquarg", "vlumpfo", "kexxit"]
+    insults = ["zquarg", "vlumpfo", "kex"]
     texts = [(" ".join(draw.choices(plain, k=80) + draw.choices(insults, k=3) * (n % 5 == 0)), int(n % 5 == 0)) for n in range(900)]
     known = [(i, *row) for i, row in enumerate([*texts[:600], (None, 0), ("x", None)])]
     labelled = spark.createDataFrame(known, "doc_id long, text string, label int")
