@@ -29,6 +29,8 @@ LEVELS = 7
 #: Words added to a text's own, so that one hit in a very short text is not a high share.
 PRIOR_WORDS = 100
 REMEMBERED_WORDS = 400_000
+#: A beginning that matches but for its last letter saves fewer bytes than this.
+WHOLE_MATCH = 8
 #: Toxic texts hold a word of the toxic dictionary so many times as often as ordinary ones.
 LEAST_RATIO = 6
 
@@ -136,10 +138,10 @@ def fit(toxic: list[bytes], ordinary: list[bytes], toxic_share: float) -> Toxici
     stems = telling_stems(stripped(train_toxic), stripped(train_ordinary))
     # zstandard does not search the ends of a dictionary, and finds its last part cheapest.
     content = PADDING + b" " + b" ".join(map(placed, stems[::-1])) + b" " + 2 * PADDING
-    model = ToxicityModel(content, _ordinary_content(train_ordinary, len(content)))
+    model = ToxicityModel(content, _ordinary_content(train_ordinary, len(content), {beginning[:2] for beginning in stems}))
     savings = model.savings()
     best = -math.inf
-    for threshold in range(3, 13):
+    for threshold in range(WHOLE_MATCH, 13):
         counts = [
             Counter(level(sum(savings[w] >= threshold for w in own), len(own)) for own in map(words, texts))
             for texts in (test_toxic, test_ordinary)
@@ -157,9 +159,17 @@ def fit(toxic: list[bytes], ordinary: list[bytes], toxic_share: float) -> Toxici
     return model
 
 
-def _ordinary_content(texts: list[bytes], size: int) -> bytes:
-    """The most useful part of a dictionary trained on ordinary texts, as long as the toxic one."""
-    parts = [joined[i : i + 512] for t in texts for joined in [b" ".join(placed(stem(w.strip(MARKS))) for w in words(t))] for i in range(0, len(joined), 512)]
+def _ordinary_content(texts: list[bytes], size: int, left_out: set[bytes]) -> bytes:
+    """The most useful part of a dictionary trained on ordinary texts, as long as the toxic one.
+
+    Words that begin with two letters in ``left_out`` are not trained on: the ordinary dictionary
+    would match parts of toxic words and hide what the toxic one saves.
+    """
+    parts = []
+    for text in texts:
+        beginnings = (stem(w.strip(MARKS)) for w in words(text))
+        joined = b" ".join(placed(own) for own in beginnings if own[:2] not in left_out)
+        parts += [joined[i : i + 512] for i in range(0, len(joined), 512)]
     try:
         trained = zstandard.train_dictionary(max(4096, 2 * size), parts).as_bytes()
     except zstandard.ZstdError:  # too few or too short texts to train on
