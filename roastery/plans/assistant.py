@@ -245,6 +245,6 @@ FROM w WHERE running_calls > 10 OR running_tokens > 20000
 
 
 def usage_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate median and 95th-percentile latency per endpoint and day."""
+    """Median and 95th-percentile latency per endpoint and day, exact."""
     return U.latency_percentiles(Tables(spark, data_dir).endpoint_usage)
 
