@@ -46,13 +46,8 @@ def store_profile(store: DataFrame) -> DataFrame:
     are null, meaning open); ``opening`` is the earliest valid opening date.
     """
     return store.groupBy("store_key").agg(
-        F.array_distinct(
-            F.collect_list(
-                F.struct(
-                    D.parse_iso_date("open_date").alias("start_date"),
-                    D.parse_iso_date("close_date").alias("end_date"),
-                )
-            )
+        F.collect_set(
+            F.struct(D.parse_iso_date("open_date").alias("start_date"), D.parse_iso_date("close_date").alias("end_date"))
         ).alias("ranges"),
         F.min(D.parse_iso_date("open_date")).alias("opening"),
     )
@@ -128,6 +123,12 @@ def _param(value) -> Column:
     return F.lit(value).cast("date") if isinstance(value, str) else F.lit(value)
 
 
+def parameter_row(params: dict) -> Column:
+    """A struct of :func:`adjust_series` parameters; season weights are given from winter to autumn."""
+    seasons = dict(zip(X.SEASON_WEIGHTS, params["season_weights"], strict=True))
+    return F.struct(*[_param(value).alias(name) for name, value in (params | {"season_weights": seasons}).items()])
+
+
 def adjust_series(
     series: DataFrame,
     store: DataFrame,

@@ -30,10 +30,10 @@ WITH s AS (
 """
 
 
-def _u_sql(seed: int, *ids: str) -> str:
-    """DuckDB text of the keyed uniform draw over the given id expressions."""
+def uniform_draw_sql(seed: int | str, *ids: str) -> str:
+    """DuckDB text of the keyed uniform draw over the given seed and id expressions."""
     parts = ", ".join(f"COALESCE(CAST({c} AS VARCHAR), '\\N')" for c in ids)
-    return f"(CAST(('0x' || substr(md5(concat_ws('|', {parts}, '{seed}')), 1, 8)) AS UBIGINT) / 4294967296.0)"
+    return f"(CAST(('0x' || substr(md5(concat_ws('|', {parts}, {seed})), 1, 8)) AS UBIGINT) / 4294967296.0)"
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +141,7 @@ def noise_factor(spark: SparkSession, data_dir: str, stddev: float = 0.05, seed:
 
 
 NOISE_FACTOR_SQL = DAILY_SERIES_SQL + f"""
-, z AS (SELECT *, sqrt(-2 * ln(greatest({_u_sql(1, 'store_key', 'date')}, 1e-10))) * cos(2 * pi() * {_u_sql(7920, 'store_key', 'date')}) AS z FROM s)
+, z AS (SELECT *, sqrt(-2 * ln(greatest({uniform_draw_sql(1, 'store_key', 'date')}, 1e-10))) * cos(2 * pi() * {uniform_draw_sql(7920, 'store_key', 'date')}) AS z FROM s)
 SELECT store_key, date, quantity, least(greatest(1 + 0.05 * z, 0.1), 2.0) AS random_factor FROM z
 """
 
@@ -240,7 +240,7 @@ def hash_uniform(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame
 
 
 HASH_UNIFORM_SQL = f"""
-SELECT store_key, date_key, {_u_sql(1, 'store_key', 'date_key')} AS uniform
+SELECT store_key, date_key, {uniform_draw_sql(1, 'store_key', 'date_key')} AS uniform
 FROM (SELECT DISTINCT store_key, date_key FROM fact_sales_raw)
 """
 
@@ -253,7 +253,7 @@ def hash_normal(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
 
 HASH_NORMAL_SQL = f"""
 SELECT store_key, date_key,
-       sqrt(-2 * ln(greatest({_u_sql(1, 'store_key', 'date_key')}, 1e-10))) * cos(2 * pi() * {_u_sql(7920, 'store_key', 'date_key')}) AS normal
+       sqrt(-2 * ln(greatest({uniform_draw_sql(1, 'store_key', 'date_key')}, 1e-10))) * cos(2 * pi() * {uniform_draw_sql(7920, 'store_key', 'date_key')}) AS normal
 FROM (SELECT DISTINCT store_key, date_key FROM fact_sales_raw)
 """
 
@@ -271,7 +271,7 @@ w AS (SELECT store_key, product_key, COUNT(*) AS wt FROM fact_sales_raw WHERE pr
 sm AS (SELECT store_key, product_key, SUM(wt) OVER (PARTITION BY store_key ORDER BY product_key) / SUM(wt) OVER (PARTITION BY store_key) AS cs FROM w),
 cw AS (SELECT product_key, SUM(wt) AS wt FROM w GROUP BY 1),
 cm AS (SELECT product_key, SUM(wt) OVER (ORDER BY product_key) / SUM(wt) OVER () AS cs FROM cw),
-todo AS (SELECT *, {_u_sql(1234, 'store_key', 'date_key', 'txn_seq')} AS u FROM fact_sales_raw
+todo AS (SELECT *, {uniform_draw_sql(1234, 'store_key', 'date_key', 'txn_seq')} AS u FROM fact_sales_raw
          WHERE product_key NOT IN (SELECT product_key FROM known)),
 has AS (SELECT DISTINCT store_key FROM sm)
 SELECT store_key, date_key, txn_seq, product_key,
@@ -292,9 +292,9 @@ def tiered_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TIERED_ASSIGN_SQL = f"""
 SELECT store_key, date_key, txn_seq,
-  CAST(COALESCE(store_key, 0) * 100000 + CASE WHEN {_u_sql(4321, 'store_key', 'date_key', 'txn_seq')} < 0.65
-       THEN floor({_u_sql(9876, 'store_key', 'date_key', 'txn_seq')} * 80) + 1
-       ELSE 81 + floor({_u_sql(9876, 'store_key', 'date_key', 'txn_seq')} * 1920) END AS BIGINT) AS assigned_customer_key
+  CAST(COALESCE(store_key, 0) * 100000 + CASE WHEN {uniform_draw_sql(4321, 'store_key', 'date_key', 'txn_seq')} < 0.65
+       THEN floor({uniform_draw_sql(9876, 'store_key', 'date_key', 'txn_seq')} * 80) + 1
+       ELSE 81 + floor({uniform_draw_sql(9876, 'store_key', 'date_key', 'txn_seq')} * 1920) END AS BIGINT) AS assigned_customer_key
 FROM fact_sales_raw WHERE customer_key IS NULL
 """
 
@@ -306,7 +306,7 @@ def quantity_draw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 QUANTITY_DRAW_SQL = f"""
-WITH d AS (SELECT *, {_u_sql(42, 'store_key', 'date_key', 'txn_seq')} AS u, {_u_sql(73, 'store_key', 'date_key', 'txn_seq')} AS v
+WITH d AS (SELECT *, {uniform_draw_sql(42, 'store_key', 'date_key', 'txn_seq')} AS u, {uniform_draw_sql(73, 'store_key', 'date_key', 'txn_seq')} AS v
            FROM fact_sales_raw WHERE quantity_sold IS NULL OR quantity_sold <= 0)
 SELECT store_key, date_key, txn_seq, quantity_sold,
        CAST(CASE WHEN u < 0.80 THEN 1 WHEN u < 0.95 THEN 2 WHEN u < 0.99 THEN 3 ELSE floor(v * 2 + 4) END AS INTEGER) AS drawn_quantity
