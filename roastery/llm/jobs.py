@@ -57,10 +57,10 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return embeddings.near_vectors(_table(spark, data_dir, "embeddings"), least=0.9).withColumnRenamed("id", "vec_id")
 
 
-def sampled_turns(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Three sampled segmentations of every conversation turn, for training on varied token boundaries."""
-    turns = _table(spark, data_dir, "conversations")
-    return segments.sampled_segmentations(turns, tokenizer_file(PIECE_MODEL, tokenizer_dir), SEGMENTATIONS, ("conv_id", "turn"))
+def sampled_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Three sampled segmentations of every document, for training on varied token boundaries, each decoded again."""
+    docs = _table(spark, data_dir, "documents")
+    return segments.sampled_segmentations(docs, tokenizer_file(PIECE_MODEL, tokenizer_dir), SEGMENTATIONS, ("doc_id",))
 
 
 def token_file_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -241,6 +242,8 @@ class PieceModel:
             for char in piece:
                 node = nodes.setdefault((node << CHAR_BITS) | ord(char), len(nodes) + 1)
             ends[node] = i
+        #: What each id stands for in a normalised text; ids without text of their own are empty.
+        self.spelling = pa.array([self._spelling(i) for i in range(self.model.get_piece_size())], pa.binary())
         self.children = pd.Index(np.fromiter(nodes, np.int64, len(nodes)))
         self.piece_of = np.full(len(nodes) + 1, -1, np.int32)
         self.score_of = np.zeros(len(nodes) + 1)
@@ -251,6 +254,14 @@ class PieceModel:
         m = self.model
         return m.is_control(i) or m.is_unknown(i) or m.is_byte(i) or m.is_unused(i)
 
+    def _spelling(self, i: int) -> bytes:
+        piece = self.model.id_to_piece(i)
+        return bytes([int(piece[3:-1], 16)]) if self.model.is_byte(i) else b"" if self._special(i) else piece.encode()
+
+    def join(self, ids: pa.ListArray) -> pa.Array:
+        """The normalised text, in UTF-8, that each list of ids stands for."""
+        return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self.spelling.take(ids.values)), b"")
+
     def spell(self, char: str) -> tuple[int, ...]:
         return tuple(self.bytes.get(b, self.model.unk_id()) for b in char.encode()) if self.bytes else (self.model.unk_id(),)
 
@@ -284,11 +295,12 @@ def sampled_segmentations(
     """Up to ``count`` distinct segmentations of each text, drawn by their probability.
 
     Returns the key columns (as given) and ``sample`` (from 0, in order of drawing), ``ids``,
-    ``log_prob``, ``inclusion``. The draw depends on the key and ``seed`` alone, so any rerun gives
+    ``log_prob``, ``inclusion`` and ``restored``: whether the ids, decoded again, give the text as the
+    model normalises it (false only if the model has no piece for a character). The draw depends on the key and ``seed`` alone, so any rerun gives
     the same. A null or empty text has one segmentation, without ids. Repeated keys repeat their
     draws; a key column may be null.
     """
-    names = [*key_cols, "sample", "ids", "log_prob", "inclusion"]
+    names = [*key_cols, "sample", "ids", "log_prob", "inclusion", "restored"]
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = piece_model(model_path)
@@ -296,14 +308,16 @@ def sampled_segmentations(
             seeds, first = batch.column(batch.num_columns - 1).to_pylist(), 0
             for texts in model.normalized(utf8_texts(batch.column(batch.num_columns - 2))):
                 made = model.sample(texts, count, seeds[first : first + len(texts)]).combine_chunks()
-                own = batch.slice(first, len(texts)).take(made["row"].combine_chunks())
-                columns = [made[name].combine_chunks() for name in names[-4:]]
-                yield pa.RecordBatch.from_arrays([*own.columns[:-2], *columns], names)
+                row, ids = made["row"].combine_chunks(), made["ids"].combine_chunks()
+                restored = pc.equal(model.join(ids), pa.array([t.encode() for t in texts], pa.binary()).take(row))
+                own = batch.slice(first, len(texts)).take(row)
+                columns = [made[name].combine_chunks() for name in names[-5:-1]]
+                yield pa.RecordBatch.from_arrays([*own.columns[:-2], *columns, restored], names)
                 first += len(texts)
 
     chosen = rows.select(*key_cols, F.col(text_col).alias("__text"), F.xxhash64(F.lit(seed), *key_cols).alias("__seed"))
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in chosen.schema.fields[:-2])
-    return chosen.mapInArrow(of_batches, f"{kinds}, sample int, ids array<int>, log_prob double, inclusion double")
+    return chosen.mapInArrow(of_batches, f"{kinds}, sample int, ids array<int>, log_prob double, inclusion double, restored boolean")
 
 
 def decode(ids: list[int], model_path: str) -> str:

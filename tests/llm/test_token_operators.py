@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -161,9 +162,21 @@ def test_sampled_segmentations_of_a_table(spark, folder):
     assert count == {1: 6, None: 1, 2: 1, 3: 3}
     assert len({(r.sample, tuple(r.ids)) for r in got if r.key == 1}) == 3
     assert all(segments.decode(r.ids, path) == "wörld " * 50 for r in got if r.key == 3)
+    assert all(r.restored for r in got)
     assert segments.sampled_segmentations(table.limit(0), path, 3, ("key",)).count() == 0
 
 
+def test_very_long_texts_are_restored(spark, folder):
+    path = f"{folder}/piece_bpe_32k.model"
+    long = "Käse 𝄞 und\tBrot\n" * 20_000
+    table = spark.createDataFrame([(1, long), (2, "x"), (3, "\x00a▁b\ufffd"), (4, "  "), (5, "<0x41> <s>")], "key long, text string").coalesce(1)
+    got = segments.sampled_segmentations(table, path, 2, ("key",)).collect()
+    assert {r.key for r in got} == {1, 2, 3, 4, 5} and all(r.restored for r in got)
+    model = segments.piece_model(path)
+    wrong = model.join(pa.array([[*got[0].ids[:-1]]], pa.list_(pa.int32())))[0].as_py()
+    assert wrong != model.model.normalize(long).encode()
+
+
 def test_near_vectors_match_all_pairs(spark):
     draw = np.random.default_rng(2)
     base = draw.normal(size=(30, 8))
