@@ -248,3 +248,47 @@ def usage_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and 95th-percentile latency per endpoint and day, exact."""
     return U.latency_percentiles(Tables(spark, data_dir).endpoint_usage)
 
+
+def reviewer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far reviewers agree beyond chance when they rate the same answers."""
+    return TR.reviewer_agreement(Tables(spark, data_dir).trace_ratings)
+
+
+#: Counted votes: the latest valid one per trace, reviewer and schema.
+VOTES_SQL = """
+WITH opts(schema, opt, idx) AS (VALUES ('answer_quality', 'poor', 1), ('answer_quality', 'fair', 2),
+       ('answer_quality', 'good', 3), ('answer_quality', 'excellent', 4), ('grounded_in_data', 'yes', 1), ('grounded_in_data', 'no', 2)),
+v AS (SELECT trace_id, reviewer, schema, arg_max_null(idx, (rated_ts, rating_id)) AS idx
+      FROM trace_ratings r JOIN opts o ON o.schema = lower(trim(r.name)) AND o.opt = lower(trim(r.value)) GROUP BY 1, 2, 3)
+"""
+
+REVIEWER_AGREEMENT_SQL = VOTES_SQL + """
+, pairs AS (SELECT a.schema, a.reviewer AS ra, b.reviewer AS rb, a.idx AS x, b.idx AS y
+            FROM v a JOIN v b ON a.trace_id = b.trace_id AND a.schema = b.schema AND a.reviewer < b.reviewer),
+p AS (SELECT schema, ra, rb, COUNT(*) AS n, COUNT(*) FILTER (WHERE x = y) AS agreed FROM pairs GROUP BY 1, 2, 3),
+e AS (SELECT schema, ra, rb, SUM((COUNT(*) FILTER (WHERE x = idx)) * (COUNT(*) FILTER (WHERE y = idx))) OVER (PARTITION BY schema, ra, rb) AS alike
+      FROM pairs, (VALUES (1), (2), (3), (4)) o(idx) GROUP BY schema, ra, rb, idx)
+SELECT DISTINCT schema, ra, rb, n, agreed, round((agreed / n - alike / (n * n)) / NULLIF(1 - alike / (n * n), 0), 6) FROM p JOIN e USING (schema, ra, rb)
+"""
+
+
+def assistant_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly scorecard of the assistant: questions, failures, answer time, tool errors, invented codes, votes."""
+    t = Tables(spark, data_dir)
+    return TR.weekly_scorecard(t.trace_spans, t.trace_ratings, grounding_check(spark, data_dir))
+
+
+#: The scorecard without invented codes, which are found by text rules.
+WEEKLY_SCORECARD_SQL = VOTES_SQL + """
+, s AS (SELECT DISTINCT * FROM trace_spans),
+root AS (SELECT *, CAST(date_trunc('week', timezone('UTC', start_ts)) AS DATE) AS week FROM s WHERE parent_id IS NULL
+         QUALIFY row_number() OVER (PARTITION BY trace_id ORDER BY start_ts, span_id) = 1),
+a AS (SELECT week, COUNT(*) AS traces, COUNT(*) FILTER (WHERE state = 'ERROR') AS failed, COUNT(*) FILTER (WHERE state IS NULL) AS unfinished,
+             median(CAST(trunc((epoch_us(end_ts) - epoch_us(start_ts)) / 1000) AS BIGINT)) AS ms FROM root GROUP BY 1),
+b AS (SELECT week, COUNT(*) AS calls, COUNT(*) FILTER (WHERE s.state = 'ERROR') AS errors
+      FROM s JOIN root USING (trace_id) WHERE s.parent_id IS NOT NULL GROUP BY 1),
+c AS (SELECT week, AVG(idx) FILTER (WHERE schema = 'answer_quality') AS quality,
+             AVG(CASE idx WHEN 1 THEN 1 ELSE 0 END) FILTER (WHERE schema = 'grounded_in_data') AS grounded FROM v JOIN root USING (trace_id) GROUP BY 1)
+SELECT week, traces, failed, unfinished, ms, COALESCE(calls, 0), COALESCE(errors, 0), quality, grounded
+FROM a LEFT JOIN b USING (week) LEFT JOIN c USING (week)
+"""
