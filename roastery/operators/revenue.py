@@ -30,25 +30,32 @@ def monthly_revenue(rows: DataFrame) -> DataFrame:
 
 def full_months(store: DataFrame) -> DataFrame:
     """Months in which a store is open on every day, in any of its ranges."""
-    days = star.date_spine(store).select("store_key", "date").distinct()
-    months = days.groupBy("store_key", F.trunc("date", "month").alias("month")).agg(F.count(F.lit(1)).alias("days"))
-    return months.where(F.col("days") == F.dayofmonth(F.last_day("month"))).drop("days")
+    tasks = 2 * store.sparkSession.sparkContext.defaultParallelism
+    ranges = star.store_ranges(store, star.OPEN_END).where("start_date <= end_date").repartition(tasks, "store_key")
+    # Of ranges that overlap, the later one counts from the day after the earlier ones end.
+    earlier = Window.partitionBy("store_key").orderBy("start_date", "end_date").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.greatest("start_date", F.date_add(F.max("end_date").over(earlier), 1))
+    apart = ranges.select("store_key", start.alias("start_date"), "end_date").where("start_date <= end_date")
+    months = F.sequence(F.trunc("start_date", "month"), F.trunc("end_date", "month"), F.expr("INTERVAL 1 MONTH"))
+    days = F.datediff(F.least("end_date", F.last_day("month")), F.greatest("start_date", "month")) + 1
+    open_days = apart.select("*", F.explode(months).alias("month")).groupBy("store_key", "month").agg(F.sum(days).alias("days"))
+    return open_days.where(F.col("days") == F.dayofmonth(F.last_day("month"))).drop("days")
 
 
 def same_store_growth(rows: DataFrame, store: DataFrame) -> DataFrame:
     """Each month's revenue of the stores open throughout it and throughout the same month a year before,
     against their revenue in that earlier month."""
-    full = full_months(store)
-    both = full.join(full.select("store_key", F.add_months("month", 12).alias("month")), ["store_key", "month"])
-    # Every sum counts in its own month and, as the earlier value, in the month a year later.
+    full = full_months(store).where(F.col("store_key").isNotNull()).select("store_key", "month", F.lit(0.0).alias("revenue"), F.lit(1).alias("open"))
+    months = monthly_revenue(rows).withColumn("open", F.lit(0)).unionByName(full)
+    # Every month counts for itself and, as the earlier one, for the month a year later.
     uses = F.array(
-        F.struct(F.col("month"), F.col("revenue").alias("now"), F.lit(0.0).alias("before")),
-        F.struct(F.add_months("month", 12).alias("month"), F.lit(0.0).alias("now"), F.col("revenue").alias("before")),
+        F.struct(F.col("month"), F.col("revenue").alias("now"), F.lit(0.0).alias("before"), F.col("open"), F.lit(0).alias("open_before")),
+        F.struct(F.add_months("month", 12).alias("month"), F.lit(0.0).alias("now"), F.col("revenue").alias("before"), F.lit(0).alias("open"), F.col("open").alias("open_before")),
     )
-    sums = monthly_revenue(rows).select("store_key", F.inline(uses)).groupBy("store_key", "month").agg(
-        F.sum("now").alias("now"), F.sum("before").alias("before")
+    sums = months.select("store_key", F.inline(uses)).groupBy("store_key", "month").agg(
+        F.sum("now").alias("now"), F.sum("before").alias("before"), F.max("open").alias("open"), F.max("open_before").alias("open_before")
     )
-    totals = both.join(sums, ["store_key", "month"], "left").groupBy("month").agg(
+    totals = sums.where("open = 1 AND open_before = 1").groupBy("month").agg(
         F.count(F.lit(1)).alias("comparable_stores"),
         F.coalesce(F.sum("now"), F.lit(0.0)).alias("revenue_usd"),
         F.coalesce(F.sum("before"), F.lit(0.0)).alias("previous_year_revenue_usd"),
