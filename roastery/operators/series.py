@@ -190,19 +190,17 @@ def adjust_series(
 def dense_daily_series(fact: DataFrame, spine: DataFrame) -> DataFrame:
     """Quantity and line count per store day of ``spine``, zero on days without lines.
 
-    The spine is de-duplicated to one row per (store_key, date); lines on days outside
-    every range have no spine day and are not counted.
+    A day that the spine has twice counts once; lines on days outside every range have no spine
+    day and are not counted. Lines and spine days are summed together, without a join to sort them for.
     """
-    days = spine.select("store_key", "date").distinct()
-    daily = fact.groupBy("store_key", D.date_from_key("date_key").alias("date")).agg(
-        F.sum("quantity_sold").cast("bigint").alias("_q"), F.count(F.lit(1)).alias("_n")
+    lines = fact.where(F.col("store_key").isNotNull()).select(
+        "store_key", D.date_from_key("date_key").alias("date"), F.col("quantity_sold").alias("_q"), F.lit(1).alias("_n"), F.lit(False).alias("_open")
     )
-    return days.join(daily, ["store_key", "date"], "left").select(
-        "store_key",
-        "date",
-        F.coalesce("_q", F.lit(0)).cast("bigint").alias("quantity"),
-        F.coalesce("_n", F.lit(0)).cast("bigint").alias("line_count"),
+    days = spine.select("store_key", "date", F.lit(0).alias("_q"), F.lit(0).alias("_n"), F.lit(True).alias("_open"))
+    sums = lines.unionByName(days).groupBy("store_key", "date").agg(
+        F.sum("_q").cast("bigint").alias("quantity"), F.sum("_n").alias("line_count"), F.bool_or("_open").alias("_open")
     )
+    return sums.where("_open").select("store_key", "date", "quantity", "line_count")
 
 
 def weekday_profile(series: DataFrame) -> DataFrame:

@@ -23,6 +23,16 @@ def test_store_days_are_dealt_to_many_tasks(spark):
     assert star.date_spine(stores).select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_dense_series_neither_joins_nor_sorts_days(spark, capsys):
+    stores = spark.createDataFrame([(1, "2020-01-01", "2020-01-02"), (1, "2020-01-02", "2020-01-03"), (None, "2020-01-01", "2020-01-01")], STORE)
+    lines = spark.createDataFrame([(1, 20200102, 2), (1, 20200102, None), (1, 20200104, 5), (None, 20200101, 7), (1, 20209999, 1)], FACT)
+    dense = series.dense_daily_series(lines, star.date_spine(stores))
+    day = dt.date(2020, 1, 1)
+    found = {(r.store_key, (r.date - day).days, r.quantity, r.line_count) for r in dense.collect()}
+    assert found == {(1, 0, 0, 0), (1, 1, 2, 2), (1, 2, 0, 0), (None, 0, 0, 0)}
+    assert "Join" not in plan_of(dense, capsys)
+
+
 def test_full_months_are_found_without_listing_days(spark, capsys):
     stores = spark.createDataFrame(
         [(1, "2020-01-15", "2020-02-20"), (1, "2020-02-10", "2020-03-31"), (1, "2020-02-12", "2020-02-13"), (2, "2020-05-01", "2020-05-30"),
