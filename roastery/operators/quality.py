@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roastery.functions import dates as D
@@ -43,9 +43,12 @@ def line_checks(fact: DataFrame, store: DataFrame, product: DataFrame, customers
 
 
 def repeated_rows(fact: DataFrame) -> DataFrame:
-    """Copies beyond the first of identical lines (one row per extra copy)."""
-    counted = fact.groupBy(*fact.columns).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    return counted.select(*fact.columns, F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("_copy")).drop("_copy")
+    """Copies beyond the first of identical lines (one row per extra copy).
+
+    Hardly any line has a copy, so counting lines before they are shuffled would only hold them all in memory.
+    """
+    copy = F.row_number().over(Window.partitionBy(*fact.columns).orderBy(F.lit(1)))
+    return fact.withColumn("_copy", copy).where(F.col("_copy") > 1).drop("_copy")
 
 
 def sales_quality_report(fact: DataFrame, store: DataFrame, product: DataFrame, quarantine_path: str) -> DataFrame:

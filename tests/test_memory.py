@@ -41,3 +41,10 @@ def test_full_months_are_found_without_listing_days(spark, capsys):
     months = revenue.full_months(stores)
     assert {(r.store_key, r.month.month) for r in months.collect()} == {(1, 2), (1, 3), (3, 4)}
     assert "INTERVAL '1' DAY" not in plan_of(months, capsys)
+
+
+def test_repeated_rows_are_not_counted_in_memory(spark, capsys):
+    lines = spark.createDataFrame([(1, 20200101, None)] * 3 + [(1, 20200101, 2)] * 2 + [(2, 20200101, 2)], FACT)
+    copies = quality.repeated_rows(lines)
+    assert sorted((r.store_key, r.quantity_sold or 0) for r in copies.collect()) == [(1, 0), (1, 0), (1, 2)]
+    assert "HashAggregate" not in plan_of(copies, capsys)
