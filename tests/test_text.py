@@ -172,3 +172,26 @@ def test_grounding_check_matches_python(spark, sf_dir):
             want.add((r.span_id, p, "part_id"))
     got = {(r.span_id, r.token, r.kind) for r in assistant.grounding_check(spark, sf_dir).collect()}
     assert got == want
+
+
+def test_frequent_terms_are_answered_once_for_many_questions(spark, monkeypatch, capsys):
+    # Made-up reports: with terms in over 15 of them taken as frequent, questions mix frequent and rare ones.
+    monkeypatch.setattr(retrieval, "PIECE", 15)
+    draw = random.Random(5)
+    frequent, rare = ["pump", "was", "at", "leak", "open"], [f"m{i}" for i in range(60)]
+    texts = {f"f{n:03}": " ".join(draw.choices(frequent, k=draw.choice([1, 3, 5, 40])) + draw.choices(rare, k=2)) for n in range(200)}
+    questions = [(n, " ".join(draw.sample(frequent, n % 4) + draw.sample(rare, n % 3))) for n in range(60)]
+    index = retrieval.build_index(spark.createDataFrame(list(texts.items()), "source_file string, raw_text string"), 3)
+    found = retrieval.retrieve(spark.createDataFrame(questions, "span_id long, question string"), index)
+    got = {}
+    for r in found.collect():
+        got.setdefault(r.span_id, []).append((r.rank, r.source_file, round(r.score, 9)))
+    counts = {f: Counter(t.split()) for f, t in texts.items()}
+    held = Counter(t for c in counts.values() for t in c)
+    for n, question in questions:
+        scores = {f: math.fsum(c[t] * math.log(len(texts) / held[t]) for t in set(question.split()) & c.keys()) for f, c in counts.items()}
+        best = sorted((-round(s, 9), f) for f, s in scores.items() if s > 0)[:3]
+        assert [(f, s) for _, f, s in sorted(got.get(n, []))] == [(f, -s) for s, f in best], question
+    capsys.readouterr()
+    spark.range(5).selectExpr("string(id) AS term").join(index.weights, "term").explain()
+    assert "SortMergeJoin" in capsys.readouterr().out  # weights are never sent whole to the driver
