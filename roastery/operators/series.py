@@ -7,6 +7,7 @@ day before any shuffle; everything after that works on the small series.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,9 @@ from roastery.functions import dates as D
 from roastery.functions import factors as X
 from roastery.operators.joins import join_dimension
 
+#: Sales lines and store days that one task sums up, in some 170 MB of memory.
+ROWS_OF_TASK = 2_500_000
+
 
 def daily_series(fact: DataFrame, value: str = "quantity_sold", out: str = "quantity") -> DataFrame:
     """One row per (store_key, date) with lines: ``out`` = sum of ``value`` (repeats counted)."""
@@ -191,13 +195,16 @@ def dense_daily_series(fact: DataFrame, spine: DataFrame) -> DataFrame:
     """Quantity and line count per store day of ``spine``, zero on days without lines.
 
     A day that the spine has twice counts once; lines on days outside every range have no spine
-    day and are not counted. Lines and spine days are summed together, without a join to sort them for.
+    day and are not counted. Lines and spine days are summed together, without a join to sort them for,
+    by as many tasks as their number needs: Spark itself would give a task the more days, the more there are.
     """
     lines = fact.where(F.col("store_key").isNotNull()).select(
         "store_key", D.date_from_key("date_key").alias("date"), F.col("quantity_sold").alias("_q"), F.lit(1).alias("_n"), F.lit(False).alias("_open")
     )
     days = spine.select("store_key", "date", F.lit(0).alias("_q"), F.lit(0).alias("_n"), F.lit(True).alias("_open"))
-    sums = lines.unionByName(days).groupBy("store_key", "date").agg(
+    rows = lines.unionByName(days)
+    tasks = max(fact.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / ROWS_OF_TASK))
+    sums = rows.repartition(tasks, "store_key", "date").groupBy("store_key", "date").agg(
         F.sum("_q").cast("bigint").alias("quantity"), F.sum("_n").alias("line_count"), F.bool_or("_open").alias("_open")
     )
     return sums.where("_open").select("store_key", "date", "quantity", "line_count")

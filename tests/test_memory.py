@@ -33,6 +33,14 @@ def test_dense_series_neither_joins_nor_sorts_days(spark, capsys):
     assert "Join" not in plan_of(dense, capsys)
 
 
+def test_dense_series_is_summed_by_more_tasks_when_it_has_more_days(spark, monkeypatch):
+    monkeypatch.setattr(series, "ROWS_OF_TASK", 20)
+    stores = spark.createDataFrame([(n, "2020-01-01", "2020-12-31") for n in range(5)], STORE)
+    dense = series.dense_daily_series(spark.createDataFrame([(1, 20200102, 2)], FACT), star.date_spine(stores))
+    in_task = [r["count"] for r in dense.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(in_task) == 5 * 366 and max(in_task) < 60
+
+
 def test_full_months_are_found_without_listing_days(spark, capsys):
     stores = spark.createDataFrame(
         [(1, "2020-01-15", "2020-02-20"), (1, "2020-02-10", "2020-03-31"), (1, "2020-02-12", "2020-02-13"), (2, "2020-05-01", "2020-05-30"),
