@@ -153,6 +153,20 @@ def test_segmentations_decode_and_do_not_depend_on_their_neighbours(folder):
     assert [r for r in together if r["row"] == 1] == [{"row": 1, "sample": 0, "ids": [], "log_prob": 0.0, "inclusion": 1.0}]
 
 
+def test_words_are_worked_out_once_and_draws_do_not_depend_on_what_is_remembered(folder, monkeypatch):
+    model = segments.PieceModel(f"{folder}/piece_bpe_32k.model")
+    texts = [model.model.normalize(t) for t in ["then in the end " * 40, "€𝄞 then  ends", "", "in the end"]]
+    first = model.sample(texts, 3, [1, 2, 3, 4]).to_pylist()
+    known = model.words.n_chars
+    assert known == sum(map(len, model.words.known)) < 40
+    assert model.sample(texts, 3, [1, 2, 3, 4]).to_pylist() == first
+    assert model.words.n_chars == known
+    monkeypatch.setattr(segments, "REMEMBERED_CHARS", 5)
+    for n, text in enumerate(texts):
+        again = model.sample([text], 3, [n + 1]).to_pylist()
+        assert [r["ids"] for r in again] == [r["ids"] for r in first if r["row"] == n]
+
+
 def test_sampled_segmentations_of_a_table(spark, folder):
     path = f"{folder}/piece_bpe_32k.model"
     rows = [(1, "then in", "x"), (1, "then in", "y"), (None, None, "z"), (2, "", None), (3, "wörld " * 50, "")]
