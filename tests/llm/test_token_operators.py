@@ -167,6 +167,17 @@ def test_words_are_worked_out_once_and_draws_do_not_depend_on_what_is_remembered
         assert [r["ids"] for r in again] == [r["ids"] for r in first if r["row"] == n]
 
 
+def test_words_that_return_stay_remembered_when_others_are_forgotten(folder, monkeypatch):
+    monkeypatch.setattr(segments, "REMEMBERED_CHARS", 20)
+    model = segments.PieceModel(f"{folder}/piece_bpe_32k.model")
+    texts = [model.model.normalize(t) for t in ["then in", "then", "the end€\n", "wörld of ends", "then in"]]
+    got = [model.sample([text], 3, [7]).to_pylist() for text in texts]
+    assert "▁then" in model.words.known and "▁the" not in model.words.known
+    assert model.words.n_chars == sum(map(len, model.words.known)) <= 20
+    fresh = segments.PieceModel(f"{folder}/piece_bpe_32k.model")
+    assert got == [fresh.sample([text], 3, [7]).to_pylist() for text in texts]
+
+
 def test_sampled_segmentations_of_a_table(spark, folder):
     path = f"{folder}/piece_bpe_32k.model"
     rows = [(1, "then in", "x"), (1, "then in", "y"), (None, None, "z"), (2, "", None), (3, "wörld " * 50, "")]
